@@ -79,10 +79,14 @@ def _classified(messages: DataFrame) -> DataFrame:
     """Known-kind messages, one per msg_id, with the parsed body, the
     canonical kind and a reason (null when readable)."""
     kind_map = F.create_map(*[x for k, v in KINDS.items() for x in (F.lit(k), F.lit(v))])
-    known = (messages.dropDuplicates(["msg_id"])
+    # Parse before the replay dedup: the shuffle materialises the parsed
+    # body once, so the many field probes below read it instead of each
+    # re-parsing the text.
+    known = (messages
              .withColumn("_kind", kind_map[F.lower(F.col("kind"))])
              .where(F.col("_kind").isNotNull())
-             .withColumn("_v", F.try_parse_json("body")))
+             .withColumn("_v", F.try_parse_json("body"))
+             .dropDuplicates(["msg_id"]))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fields_ok = F.lit(True)
     for kind, fields in FIELDS.items():

@@ -30,6 +30,8 @@ from openbell.session import ship_by_value
 from openbell.operators.prices import WINDOW, scaled_frame, scaled_windows, series_frame
 
 DEFAULT_MODEL = "lstm40_v1"
+# Rows scored per network pass inside an Arrow batch.
+_CHUNK = 512
 # Upper bound on the number of complete models shipped to every executor.
 MAX_BROADCAST_MODELS = 256
 
@@ -87,8 +89,11 @@ def _scorer(bc_models):
                 rows = np.flatnonzero(names == name)
                 if name not in models:
                     continue
-                x = np.stack(pdf["x"].to_numpy()[rows]).astype(np.float64)
-                y[rows] = forward(x, models[name])
+                x = np.stack(pdf["x"].to_numpy()[rows])
+                # Small chunks keep the per-step arrays in cache.
+                for lo in range(0, len(rows), _CHUNK):
+                    part = rows[lo:lo + _CHUNK]
+                    y[part] = forward(x[lo:lo + _CHUNK], models[name])
             yield pdf.assign(y=y)
     return score
 

@@ -22,7 +22,7 @@ broadcast it when it is small and split skewed partitions when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openbell.functions.calendar import is_weekday, utc_day, wall_day
@@ -83,14 +83,33 @@ def valid_bars(bars: DataFrame, companies: DataFrame, holidays: DataFrame) -> Da
             .where(F.col("reason").isNull()).drop("reason"))
 
 
+# bar_id shifted by 2**63 is non-negative and below 10**20.
+_ID_SHIFT = "9223372036854775808"
+_ID_SPAN = "100000000000000000000"
+
+
+def landing_order(landed_at: Column, bar_id: Column) -> Column:
+    """One ``decimal(38,0)`` whose order is that of (landed_at, bar_id).
+
+    A single fixed-width ordering value keeps ``min_by``/``max_by`` in a
+    hash aggregate with map-side partial aggregation; ordering by a struct
+    would force a sort-based aggregate over every landed bar.
+    """
+    micros = F.unix_micros(landed_at).cast("decimal(20,0)")
+    shifted_id = bar_id.cast("decimal(20,0)") + F.lit(_ID_SHIFT).cast("decimal(20,0)")
+    return (micros * F.lit(_ID_SPAN).cast("decimal(21,0)") + shifted_id).cast("decimal(38,0)")
+
+
 def first_landed(valid: DataFrame, key=PRICE_KEY) -> DataFrame:
     """Per key, the open of the first-landed bar, with its landing stamp.
 
     Returns ``key + [open, landed_at, bar_id]``.
     """
-    first = F.min(F.struct("landed_at", "bar_id", "open")).alias("_first")
-    return (valid.groupBy(*key).agg(first)
-            .select(*key, "_first.open", "_first.landed_at", "_first.bar_id"))
+    order = landing_order(F.col("landed_at"), F.col("bar_id"))
+    return (valid.withColumn("_order", order).groupBy(*key).agg(
+        F.min_by("open", "_order").alias("open"),
+        F.min_by("landed_at", "_order").alias("landed_at"),
+        F.min_by("bar_id", "_order").alias("bar_id")))
 
 
 def price_ingest(bars: DataFrame, companies: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -157,16 +176,15 @@ def conflicting_bars(bars: DataFrame, companies: DataFrame, holidays: DataFrame)
     """Trading days on which feeds sent different valid opens for a company:
     valid bars, distinct opens, and the open ingest keeps (first landed)
     against the last landed one."""
-    valid = valid_bars(bars, companies, holidays).dropDuplicates(["bar_id"])
-    stamp = F.struct("landed_at", "bar_id", "open")
+    valid = (valid_bars(bars, companies, holidays).dropDuplicates(["bar_id"])
+             .withColumn("_order", landing_order(F.col("landed_at"), F.col("bar_id"))))
     per_key = valid.groupBy("date", "company").agg(
         F.count("*").alias("n_bars"),
         F.count_distinct("open").alias("n_opens"),
-        F.min(stamp).alias("_first"), F.max(stamp).alias("_last"))
-    return (per_key.where(F.col("n_opens") >= 2)
-            .select("date", "company", "n_bars", "n_opens",
-                    F.col("_first.open").alias("kept_open"),
-                    F.col("_last.open").alias("last_open")))
+        F.min_by("open", "_order").alias("kept_open"),
+        F.max_by("open", "_order").alias("last_open"))
+    return per_key.where(F.col("n_opens") >= 2).select(
+        "date", "company", "n_bars", "n_opens", "kept_open", "last_open")
 
 
 def lateness_days(day, landed_at):

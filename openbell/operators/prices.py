@@ -93,7 +93,18 @@ def lag_features(prices: DataFrame, n: int = WINDOW) -> DataFrame:
     return windows.where(F.size("lags") == n)
 
 
-def series_frame(prices: DataFrame, n: int = WINDOW, with_lags: bool = False) -> DataFrame:
+def python_partitions(df: DataFrame) -> int:
+    """Partition count for stages that run Python over Arrow batches: the
+    configured shuffle partitions, never fewer than the cluster's cores.
+    Such stages are CPU-bound, so they are not left to adaptive coalescing,
+    which sizes partitions by bytes and would starve the Python workers."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def series_frame(prices: DataFrame, n: int = WINDOW, with_lags: bool = False,
+                 partitions: int | None = None) -> DataFrame:
     """One pass over each company's series giving, for every price row:
     ``as_of`` (its date), ``company``, ``last_open`` (its open), ``_rows``
     and ``_sum`` over the trailing ``n``-row window, the next stored row's
@@ -109,6 +120,9 @@ def series_frame(prices: DataFrame, n: int = WINDOW, with_lags: bool = False) ->
             F.lead("open").over(w).alias("next_open")]
     if with_lags:
         cols.append(F.reverse(F.collect_list("open").over(frame)).alias("lags"))
+    if partitions:
+        # Satisfies the window's clustering by company, so no extra exchange.
+        prices = prices.repartition(partitions, "company")
     return prices.select(*cols)
 
 
@@ -130,8 +144,9 @@ def scale_lags(frame: DataFrame, keep=()) -> DataFrame:
 def scaled_frame(prices: DataFrame, n: int = WINDOW) -> DataFrame:
     """Feature rows for every full window, carrying the run-day open and the
     next stored price (``as_of, company, last_open, next_date, next_open,
-    x, lo, hi``)."""
-    frame = series_frame(prices, n, with_lags=True).where(F.col("_rows") == n)
+    x, lo, hi``).  Partitioned for the Python scoring that follows."""
+    frame = series_frame(prices, n, with_lags=True,
+                         partitions=python_partitions(prices)).where(F.col("_rows") == n)
     return scale_lags(frame, keep=("last_open", "next_date", "next_open"))
 
 
