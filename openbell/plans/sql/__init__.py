@@ -24,6 +24,11 @@ def _text(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
 
 
+def body(name: str) -> str:
+    """The SQL of ``name`` alone, without its intermediates or comments."""
+    return _body(_text(name))
+
+
 def _body(text: str) -> str:
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")
