@@ -177,3 +177,21 @@ def filled_positions(events: DataFrame) -> DataFrame:
         F.count(F.when(~F.coalesce(buy | sell, F.lit(False)), 1)).alias("unmatched_fills"))
     return agg.select("symbol", "bought", "sold",
                       (F.col("bought") - F.col("sold")).alias("net_shares"), "unmatched_fills")
+
+
+def position_reconciliation(filled: DataFrame, booked: DataFrame) -> DataFrame:
+    """Booked ledger holdings against broker-filled net shares, per ticker.
+
+    ``filled`` is ``filled_positions`` (symbol, net_shares, ...); ``booked``
+    holds ``company, num_shares``.  One row per ticker in either; a missing
+    side counts 0; ``difference = booked - filled``.
+    """
+    fills = filled.select(F.col("symbol").alias("company"),
+                          F.col("net_shares").alias("filled_shares"))
+    joined = booked.select("company", F.col("num_shares").alias("booked_shares")).join(
+        fills.where(F.col("company").isNotNull()), "company", "full")
+    booked_col = F.coalesce(F.col("booked_shares"), F.lit(0)).cast("bigint")
+    filled_col = F.coalesce(F.col("filled_shares"), F.lit(0.0))
+    return joined.select("company", booked_col.alias("booked_shares"),
+                         filled_col.alias("filled_shares"),
+                         (booked_col - filled_col).alias("difference"))
