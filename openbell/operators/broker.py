@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from openbell.operators.ingest import landing_order
+
 # Canonical spelling of the event kinds, keyed by lower case.
 KINDS = {"openorder": "openOrder", "orderstatus": "orderStatus", "execdetails": "execDetails"}
 
@@ -98,9 +100,19 @@ def _classified(messages: DataFrame) -> DataFrame:
     return known.withColumn("_reason", reason)
 
 
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Known-kind messages, one per msg_id, parsed once, with the reason
+    (null when readable); feeds ``events_of`` and ``quarantine_of``."""
+    return _classified(messages)
+
+
 def broker_events(messages: DataFrame) -> DataFrame:
     """Typed order, status and execution events, one per readable message."""
-    good = _classified(messages).where(F.col("_reason").isNull())
+    return events_of(_classified(messages))
+
+
+def events_of(classified: DataFrame) -> DataFrame:
+    good = classified.where(F.col("_reason").isNull())
     v = F.col("_v")
     cols = []
     for name, spark_type in EVENT_COLUMNS:
@@ -116,33 +128,43 @@ def broker_events(messages: DataFrame) -> DataFrame:
 
 def broker_quarantine(messages: DataFrame) -> DataFrame:
     """Known-kind messages whose body cannot be read, with the reason."""
-    return (_classified(messages).where(F.col("_reason").isNotNull())
+    return quarantine_of(_classified(messages))
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("_reason").isNotNull())
             .select("msg_id", "kind", F.col("_reason").alias("reason"), "body"))
 
 
+def arrival_order():
+    """Arrival order (received_at, then msg_id) as one fixed-width value, so
+    latest- and earliest-by aggregates stay hash aggregates."""
+    return landing_order(F.col("received_at"), F.col("msg_id"))
+
+
 def order_status_latest(events: DataFrame) -> DataFrame:
     """Per order, the latest status report by arrival (received_at, then
     msg_id), and how many reports there were."""
-    latest = F.max(F.struct("received_at", "msg_id", "status", "filled", "remaining",
-                            "last_fill_price")).alias("_l")
-    return (events.where((F.col("kind") == "orderStatus") & F.col("order_id").isNotNull())
-            .groupBy("order_id").agg(latest, F.count("*").alias("n_status"))
-            .select("order_id", "_l.status", "_l.filled", "_l.remaining",
-                    "_l.last_fill_price", F.col("_l.received_at").alias("status_at"),
-                    "n_status"))
+    status = (events.where((F.col("kind") == "orderStatus") & F.col("order_id").isNotNull())
+              .withColumn("_arrival", arrival_order()))
+    latest = [F.max_by(c, "_arrival").alias(c)
+              for c in ("status", "filled", "remaining", "last_fill_price")]
+    return status.groupBy("order_id").agg(
+        *latest, F.max_by("received_at", "_arrival").alias("status_at"),
+        F.count("*").alias("n_status"))
 
 
 def executions(events: DataFrame) -> DataFrame:
     """Complete executions, one per exec_id (the earliest received, then
     least msg_id)."""
-    first = F.min(F.struct("received_at", "msg_id", "order_id", "symbol", "shares",
-                           "price")).alias("_e")
-    return (events.where((F.col("kind") == "execDetails") & F.col("order_id").isNotNull()
-                         & F.col("exec_id").isNotNull() & F.col("shares").isNotNull()
-                         & F.col("price").isNotNull())
-            .groupBy("exec_id").agg(first)
-            .select("exec_id", "_e.received_at", "_e.msg_id", "_e.order_id", "_e.symbol",
-                    "_e.shares", "_e.price"))
+    fills = (events.where((F.col("kind") == "execDetails") & F.col("order_id").isNotNull()
+                          & F.col("exec_id").isNotNull() & F.col("shares").isNotNull()
+                          & F.col("price").isNotNull())
+             .withColumn("_arrival", arrival_order()))
+    return fills.groupBy("exec_id").agg(
+        *[F.min_by(c, "_arrival").alias(c)
+          for c in ("received_at", "msg_id", "order_id", "symbol", "shares", "price")],
+        F.min("_arrival").alias("_arrival"))
 
 
 def execution_summary(events: DataFrame) -> DataFrame:
@@ -150,23 +172,22 @@ def execution_summary(events: DataFrame) -> DataFrame:
     fills = executions(events)
     total = F.sum("shares")
     return fills.groupBy("order_id").agg(
-        F.min(F.struct("received_at", "msg_id", "symbol")).alias("_first"),
+        F.min_by("symbol", "_arrival").alias("symbol"),
         F.count("*").alias("n_fills"),
         total.alias("shares"),
         F.when(total != 0, F.sum(F.col("shares") * F.col("price")) / total).alias("vwap"),
         F.min("received_at").alias("first_fill_at"),
         F.max("received_at").alias("last_fill_at"),
-    ).select("order_id", F.col("_first.symbol").alias("symbol"), "n_fills", "shares", "vwap",
-             "first_fill_at", "last_fill_at")
+    )
 
 
 def filled_positions(events: DataFrame) -> DataFrame:
     """Net filled shares per symbol, each execution signed by the side of
     its order's earliest openOrder event; unmatched executions counted."""
     sides = (events.where((F.col("kind") == "openOrder") & F.col("order_id").isNotNull())
+             .withColumn("_arrival", arrival_order())
              .groupBy("order_id")
-             .agg(F.min(F.struct("received_at", "msg_id", "action")).alias("_o"))
-             .select("order_id", F.upper(F.col("_o.action")).alias("_side")))
+             .agg(F.upper(F.min_by("action", "_arrival")).alias("_side")))
     fills = executions(events).join(sides, "order_id", "left")
     buy = F.col("_side") == "BUY"
     sell = F.col("_side") == "SELL"

@@ -35,12 +35,15 @@ QUARANTINE = T.StructType([
 
 
 def parse_batch(batch: DataFrame, events_path: str, quarantine_path: str) -> None:
-    batch = batch.persist()
+    """Parse one batch once and append its new events and rejects."""
+    classified = bk.classify_messages(batch).persist()
     try:
-        append_new_keys(bk.broker_events(batch), events_path, ["msg_id"], EVENTS)
-        append_new_keys(bk.broker_quarantine(batch), quarantine_path, ["msg_id"], QUARANTINE)
+        append_new_keys(bk.events_of(classified), events_path, ["msg_id"], EVENTS,
+                        range_col="msg_id")
+        append_new_keys(bk.quarantine_of(classified), quarantine_path, ["msg_id"], QUARANTINE,
+                        range_col="msg_id")
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
 def start_broker_stream(spark: SparkSession, landing_dir: str, events_path: str,

@@ -40,17 +40,17 @@ QUARANTINE_TABLE = T.StructType([
 def ingest_batch(batch: DataFrame, companies: DataFrame, holidays: DataFrame,
                  price_path: str, quarantine_path: str) -> None:
     """Validate one batch of bars and append its new prices and rejects."""
-    batch = batch.persist()
+    classified = ing.classify_bars(batch, companies, holidays).persist()
     try:
-        classified = ing.classify_bars(batch, companies, holidays)
         rejects = (classified.where(F.col("reason").isNotNull())
                    .dropDuplicates(["bar_id"])
                    .select("bar_id", "date", "company", "landed_at", "reason"))
         append_new_keys(rejects, quarantine_path, ["bar_id"], QUARANTINE_TABLE)
         winners = ing.first_landed(classified.where(F.col("reason").isNull()))
-        append_new_keys(winners, price_path, ["date", "company"], PRICE_TABLE)
+        append_new_keys(winners, price_path, ["date", "company"], PRICE_TABLE,
+                        range_col="date")
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
 def start_price_ingest(spark: SparkSession, landing_dir: str, companies: DataFrame,
