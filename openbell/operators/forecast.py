@@ -15,6 +15,7 @@ batch), never row by row.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -76,26 +77,31 @@ def load_models(model_weights: DataFrame, names=None) -> dict:
     return {name: as_arrays(t) for name, t in models.items()}
 
 
-def _scorer(bc_models):
-    def score(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(y=pd.Series(dtype="float64"))
-                continue
-            y = np.full(len(pdf), np.nan)
-            names = pdf["model_name"].to_numpy()
-            models = bc_models.value
-            for name in pd.unique(names):
-                rows = np.flatnonzero(names == name)
-                if name not in models:
-                    continue
-                x = np.stack(pdf["x"].to_numpy()[rows])
-                # Small chunks keep the per-step arrays in cache.
-                for lo in range(0, len(rows), _CHUNK):
-                    part = rows[lo:lo + _CHUNK]
-                    y[part] = forward(x[lo:lo + _CHUNK], models[name])
-            yield pdf.assign(y=y)
-    return score
+def _network_udf(bc_models):
+    """Scalar (iterator) Pandas UDF: (x, model_name) -> network output.
+
+    A scalar UDF keeps the input rows' columns and partitioning, so the
+    running-bias window that follows reuses the company partitioning of the
+    feature windows instead of shuffling the scored rows again."""
+
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        models = bc_models.value
+        for xs, names in batches:
+            y = np.full(len(xs), np.nan)
+            if len(xs):
+                labels = names.to_numpy()
+                for name in pd.unique(labels):
+                    if name not in models:
+                        continue
+                    rows = np.flatnonzero(labels == name)
+                    x = np.stack(xs.to_numpy()[rows])
+                    # Small chunks keep the per-step arrays in cache.
+                    for lo in range(0, len(rows), _CHUNK):
+                        part = rows[lo:lo + _CHUNK]
+                        y[part] = forward(x[lo:lo + _CHUNK], models[name])
+            yield pd.Series(y)
+
+    return F.pandas_udf(score, T.DoubleType())
 
 
 def score_windows(windows: DataFrame, models: dict) -> DataFrame:
@@ -104,8 +110,7 @@ def score_windows(windows: DataFrame, models: dict) -> DataFrame:
     spark = windows.sparkSession
     ship_by_value(network, sys.modules[__name__])
     bc = spark.sparkContext.broadcast(models)
-    out_schema = T.StructType(windows.schema.fields + [T.StructField("y", T.DoubleType())])
-    return windows.mapInPandas(_scorer(bc), out_schema)
+    return windows.withColumn("y", _network_udf(bc)(F.col("x"), F.col("model_name")))
 
 
 def unscale(y, lo, hi):
