@@ -132,3 +132,8 @@ def _as_date(value):
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(str(value))
+
+
+def weekday_filter(df: DataFrame, day_col: str) -> DataFrame:
+    """Rows dated Monday to Friday (holidays are not considered)."""
+    return df.where(is_weekday(F.col(day_col)))

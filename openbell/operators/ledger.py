@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.functions.money import MONEY
+from openbell.operators.prices import asof_backward
 
 CASH = "decimal(38,2)"
 LEDGER_KEY = ["date", "company"]
@@ -68,31 +68,10 @@ def shares_owned(buys: DataFrame, sells: DataFrame) -> DataFrame:
 
 def trade_asof_price(buys: DataFrame, sells: DataFrame, prices: DataFrame) -> DataFrame:
     """Every ledger row with its company's newest stored price dated on or
-    before the ledger date (backward as-of join).
-
-    Ledger rows and prices are stacked per company and ordered by date with
-    prices first on ties; the last price seen is carried forward, so the
-    as-of match costs one shuffle by company and no range join.
-    """
-    trades = sided(buys, sells).select(
-        "side", "date", "company", "num_shares",
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("date").alias("_pdate"),
-        F.lit(None).cast(MONEY).alias("_popen"))
-    quotes = prices.select(
-        F.lit(None).cast("string").alias("side"), "date", "company",
-        F.lit(None).cast("bigint").alias("num_shares"),
-        F.lit(0).alias("_kind"),
-        F.col("date").alias("_pdate"), F.col("open").cast(MONEY).alias("_popen"))
-    w = (Window.partitionBy("company").orderBy("date", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    stacked = trades.unionByName(quotes).select(
-        "*", F.last(F.when(F.col("_kind") == 0, F.struct(F.col("_pdate").alias("d"),
-                                                           F.col("_popen").alias("o"))),
-                    ignorenulls=True).over(w).alias("_asof"))
-    return (stacked.where(F.col("_kind") == 1)
-            .select("side", "date", "company", "num_shares",
-                    F.col("_asof.d").alias("price_date"), F.col("_asof.o").alias("open")))
+    before the ledger date (``price_date``, ``open``; null when none)."""
+    trades = sided(buys, sells)
+    return asof_backward(trades, prices.select("date", "company", "open"), by="company",
+                         time_col="date", value_cols=["open"], quote_time="price_date")
 
 
 def _priced_rows(buys: DataFrame, sells: DataFrame, prices: DataFrame) -> DataFrame:

@@ -219,3 +219,31 @@ def price_coverage(prices: DataFrame, companies: DataFrame, holidays: DataFrame,
         n_prices.alias("n_prices"),
         F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint").alias("n_missing"),
         (n_prices >= n).alias("forecastable"))
+
+
+def asof_backward(events: DataFrame, quotes: DataFrame, by: str, time_col: str,
+                  value_cols: list[str], quote_time: str = "quote_time") -> DataFrame:
+    """Backward as-of join: every ``events`` row with the newest ``quotes``
+    row of the same ``by`` key whose ``time_col`` is on or before its own.
+
+    Adds ``quote_time`` (the matched quote's time) and ``value_cols`` (null
+    when there is none).  Both sides are stacked per key and ordered by time
+    with quotes first on ties; the last quote seen is carried forward, so
+    the match costs one shuffle by key and no range join.  A key's stack is
+    bounded by its quotes and events (one quote per trading day here).
+    ``value_cols`` must not be columns of ``events``.
+    """
+    quote_struct = F.struct(F.col(time_col).alias("_qt"),
+                            *[F.col(c).alias(f"_q_{c}") for c in value_cols])
+    ev_cols = events.columns
+    evs = events.select(*[F.col(c) for c in ev_cols], F.lit(1).alias("_side"))
+    qts = quotes.select(F.col(by), F.col(time_col), *[F.col(c) for c in value_cols],
+                        F.lit(0).alias("_side"))
+    stacked = evs.unionByName(qts, allowMissingColumns=True)
+    upto = (Window.partitionBy(by).orderBy(time_col, "_side")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    carried = stacked.withColumn(
+        "_q", F.last(F.when(F.col("_side") == 0, quote_struct), ignorenulls=True).over(upto))
+    return (carried.where(F.col("_side") == 1)
+            .select(*ev_cols, F.col("_q._qt").alias(quote_time),
+                    *[F.col(f"_q._q_{c}").alias(c) for c in value_cols]))

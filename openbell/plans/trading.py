@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from openbell.operators import calendar as cal
 from openbell.operators import ledger as lg
 from openbell.operators import orders as od
-from openbell.operators.forecast import DEFAULT_MODEL
-from openbell.plans.forecasting import network_signals_frame, signals_frame
+from openbell.operators import signals as sg
+from openbell.operators.forecast import DEFAULT_MODEL, lstm_frame
+from openbell.plans.forecasting import signals_frame
 from openbell.plans.ingest import stored_prices
 from openbell.sources.tables import Tables
 
@@ -107,7 +108,12 @@ def daily_run(spark: SparkSession, base_dir: str, as_of: str = "2024-06-03",
     (0 when a sell finds nothing to sell)."""
     t = Tables(spark, base_dir)
     day = F.to_date(F.lit(str(as_of)))
-    signals = network_signals_frame(t, model).where(F.col("as_of") == day)
+    # Prices after the run day feed neither the day's forecast nor the bias
+    # (earlier forecasts are settled by prices up to the run day), so later
+    # windows are never scored.
+    prices = stored_prices(t).where(F.col("date") <= day)
+    frame = lstm_frame(prices, t.holidays(), t.model_weights(), model)
+    signals = sg.signals_from_frame(frame).where(F.col("as_of") == day)
     held = lg.positions(t.buy_trades(), t.sell_trades(), before=as_of)
     rows = signals.join(held, "company", "left")
     holding = F.coalesce(F.col("num_shares"), F.lit(0))
