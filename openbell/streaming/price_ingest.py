@@ -62,8 +62,10 @@ def start_price_ingest(spark: SparkSession, landing_dir: str, companies: DataFra
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     bars = reader.parquet(landing_dir)
-    companies = companies.select("short_name").distinct().persist()
-    holidays = holidays.select("day").distinct().persist()
+    # Re-read for every batch, so a company listed while the stream runs is
+    # accepted from its first bar on.
+    companies = companies.select("short_name")
+    holidays = holidays.select("day")
 
     def each(batch: DataFrame, _batch_id: int) -> None:
         ingest_batch(batch, companies, holidays, price_path, quarantine_path)
