@@ -36,3 +36,15 @@ def utc_day(ts: Column) -> Column:
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(
         F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for a UTC wall time such as ``"2024-01-01 00:00:00"``
+    (or a ``datetime``), independent of the session time zone."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        stamp = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    else:
+        stamp = dt.datetime.fromisoformat(str(value)).replace(tzinfo=dt.timezone.utc)
+    return F.lit(stamp)

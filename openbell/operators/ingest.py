@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.functions.calendar import is_weekday, utc_day, wall_day
+from openbell.functions.calendar import is_weekday, utc_day, utc_instant, wall_day
 from openbell.functions.money import MONEY, is_finite, to_cents
 from openbell.operators.calendar import holiday_days
 
@@ -146,7 +146,7 @@ def insert_new_prices(bars: DataFrame, companies: DataFrame, holidays: DataFrame
                       cutoff="2024-01-01 00:00:00") -> DataFrame:
     """Append the bars landed at or after ``cutoff`` to the table built from
     the bars landed before it; returns the appended rows."""
-    stamp = F.to_timestamp(F.lit(str(cutoff)))
+    stamp = utc_instant(cutoff)
     before = bars.where(F.col("landed_at") < stamp)
     after = bars.where(F.col("landed_at") >= stamp)
     target = price_ingest(before, companies, holidays)

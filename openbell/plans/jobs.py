@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.functions.calendar import wall_day
+from openbell.functions.calendar import utc_instant, wall_day
 from openbell.operators import broker as bk
 from openbell.operators import forecast as fc
 from openbell.operators import ingest as ing
@@ -37,13 +37,13 @@ def ingest_bars(bars: DataFrame, companies: DataFrame, holidays: DataFrame,
 def run_price_ingest(spark: SparkSession, base_dir: str, store: Store,
                      landed_from=None, landed_until=None) -> None:
     """Ingest the landed bars (optionally only those landed in
-    ``[landed_from, landed_until)``) into the store."""
+    ``[landed_from, landed_until)``, UTC wall times) into the store."""
     t = Tables(spark, base_dir)
     bars = t.bars()
     if landed_from is not None:
-        bars = bars.where(F.col("landed_at") >= F.to_timestamp(F.lit(str(landed_from))))
+        bars = bars.where(F.col("landed_at") >= utc_instant(landed_from))
     if landed_until is not None:
-        bars = bars.where(F.col("landed_at") < F.to_timestamp(F.lit(str(landed_until))))
+        bars = bars.where(F.col("landed_at") < utc_instant(landed_until))
     ingest_bars(bars, t.companies(), t.holidays(), store)
 
 

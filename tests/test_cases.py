@@ -1,4 +1,7 @@
-"""Small hand-built cases for the rules the jobs must keep."""
+"""Small hand-built cases for the rules the jobs must keep.
+
+Every ticker, price, holiday and ledger row below is made up for the tests.
+"""
 
 from __future__ import annotations
 
