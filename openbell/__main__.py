@@ -1,6 +1,6 @@
 """Run one job over a folder of landed tables and write its result.
 
-    spark-submit -m openbell <job> <base_dir> <out_path> [name=value ...]
+    spark-submit --py-files openbell.zip openbell/__main__.py <job> <base_dir> <out_path> [name=value ...]
     python -m openbell signals_mean_model s3a://bucket/landed s3a://bucket/out/signals
 
 Parameters are passed to the job as keyword arguments (strings; integers
