@@ -54,3 +54,41 @@ def test_daily_run_books_once(spark, data_root):
     assert counts(store, names) == after_first
     booked = store.read("order_outbox").where(F.col("as_of") == dt.date(2024, 6, 3)).count()
     assert booked == sum(1 for r in sized if r[-1] > 0)
+
+
+def test_backfills_write_each_table_once(spark, data_root):
+    from openbell.plans import broker, forecasting, prices
+
+    base = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, base)
+    store = fresh_store(spark)
+    store.seed_ledgers(t.buy_trades(), t.sell_trades())
+    jobs.run_price_ingest(spark, base, store)
+    jobs.write_features(store)
+    jobs.run_signal_backfill(spark, base, store, model=None)
+    jobs.run_order_backfill(store)
+    jobs.run_broker_ingest(spark, base, store)
+    names = ["features", "predictions", "actions", "order_outbox", "buy_trades",
+             "sell_trades", "broker_events", "broker_quarantine"]
+    first = counts(store, names)
+    assert first["features"] == prices.scaled_windows(spark, base).count()
+    assert first["actions"] == forecasting.signals_mean_model(spark, base).count()
+    assert first["order_outbox"] == trading.order_outbox(spark, base).count()
+    appended = trading.ledger_append(spark, base).count()
+    assert first["buy_trades"] + first["sell_trades"] == (
+        t.buy_trades().count() + t.sell_trades().count() + appended)
+    assert first["broker_events"] == broker.broker_event_ingest(spark, base).count()
+    jobs.write_features(store)
+    jobs.run_signal_backfill(spark, base, store, model=None)
+    jobs.run_order_backfill(store)
+    jobs.run_broker_ingest(spark, base, store)
+    assert counts(store, names) == first
+
+
+def test_weekday_filter(spark):
+    from openbell.operators.calendar import weekday_filter
+
+    days = spark.createDataFrame([(dt.date(2021, 1, 1) + dt.timedelta(days=i),) for i in range(7)],
+                                 "day date")
+    kept = sorted(r.day.weekday() for r in weekday_filter(days, "day").collect())
+    assert kept == [0, 1, 2, 3, 4]
