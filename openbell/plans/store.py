@@ -42,17 +42,19 @@ FEATURES = T.StructType([
     T.StructField("hi", T.DoubleType()),
 ])
 
+# Schema, key, and a column fixed by the key that rises as data arrives:
+# an append reads the stored keys only within the incoming rows' range of it.
 TABLES = {
-    "prices": (PRICE_TABLE, ["date", "company"]),
-    "bar_quarantine": (QUARANTINE_TABLE, ["bar_id"]),
-    "features": (FEATURES, ["as_of", "company"]),
-    "predictions": (PREDICTIONS, ["date", "company"]),
-    "actions": (ACTIONS, ["date", "company"]),
-    "order_outbox": (OUTBOX, ["order_key"]),
-    "buy_trades": (LEDGER, ["date", "company"]),
-    "sell_trades": (LEDGER, ["date", "company"]),
-    "broker_events": (EVENTS, ["msg_id"]),
-    "broker_quarantine": (QUARANTINE, ["msg_id"]),
+    "prices": (PRICE_TABLE, ["date", "company"], "date"),
+    "bar_quarantine": (QUARANTINE_TABLE, ["bar_id"], "bar_id"),
+    "features": (FEATURES, ["as_of", "company"], "as_of"),
+    "predictions": (PREDICTIONS, ["date", "company"], "date"),
+    "actions": (ACTIONS, ["date", "company"], "date"),
+    "order_outbox": (OUTBOX, ["order_key"], "as_of"),
+    "buy_trades": (LEDGER, ["date", "company"], "date"),
+    "sell_trades": (LEDGER, ["date", "company"], "date"),
+    "broker_events": (EVENTS, ["msg_id"], "msg_id"),
+    "broker_quarantine": (QUARANTINE, ["msg_id"], "msg_id"),
 }
 
 
@@ -67,16 +69,16 @@ class Store:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        schema, _ = TABLES[name]
+        schema = TABLES[name][0]
         ensure_table(self.spark, self.path(name), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append the rows whose key is new; ``rows`` holds one row per key."""
-        schema, key = TABLES[name]
+        schema, key, range_col = TABLES[name]
         shaped = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                                for f in schema.fields])
-        append_new_keys(shaped, self.path(name), key, schema)
+        append_new_keys(shaped, self.path(name), key, schema, range_col=range_col)
 
     def seed_ledgers(self, buys: DataFrame, sells: DataFrame) -> None:
         """Start the maintained ledgers from the booked ones."""
