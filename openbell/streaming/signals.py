@@ -1,7 +1,8 @@
 """Streaming settlement, signals and orders.
 
-* ``start_residual_stream`` settles stored forecasts as prices arrive: a
-  stream-static join written through the exactly-once file sink.
+* ``start_residual_stream`` settles stored forecasts as prices arrive,
+  reading only the forecasts of each batch's dates and appending keyed by
+  forecast, so each residual is emitted once across restarts.
 * ``start_action_stream`` keeps, per company, the last forty in-order opens,
   the forecast awaiting its day's price, and the running residual sum and
   count in Spark's state store (``applyInPandasWithState``), and emits each
@@ -77,6 +78,25 @@ ORDER_STATE = T.StructType([
 ])
 
 
+def settle_batch(prices: DataFrame, forecasts: DataFrame, out_path: str) -> None:
+    """Settle the forecasts of one batch of arriving prices.
+
+    Only forecasts within the batch's date range are read, so Parquet
+    statistics skip the rest of the forecast table; the keyed append emits
+    each forecast's residual once, whatever the batch boundaries."""
+    bounds = prices.agg(F.min("date"), F.max("date")).first()
+    if bounds[0] is None:
+        return
+    window = forecasts.where(F.col("date").between(bounds[0], bounds[1]))
+    settled = (prices.select("date", "company", "open")
+               .join(window.select("date", "company", "model_predicted"),
+                     ["date", "company"], "inner")
+               .select("date", "company", "model_predicted", "open",
+                       (F.col("open") - F.col("model_predicted")).cast("decimal(15,2)")
+                       .alias("residual")))
+    append_new_keys(settled, out_path, ["date", "company"], SETTLED, range_col="date")
+
+
 def start_residual_stream(spark: SparkSession, price_dir: str, forecasts: DataFrame,
                           out_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -86,13 +106,12 @@ def start_residual_stream(spark: SparkSession, price_dir: str, forecasts: DataFr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     prices = reader.parquet(price_dir)
-    settled = (prices.join(forecasts.select("date", "company", "model_predicted"),
-                           ["date", "company"], "inner")
-               .select("date", "company", "model_predicted", "open",
-                       (F.col("open") - F.col("model_predicted")).cast("decimal(15,2)")
-                       .alias("residual")))
-    return (settled.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def each(batch: DataFrame, _batch_id: int) -> None:
+        settle_batch(batch, forecasts, out_path)
+
+    return (prices.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def half_up(num: int, den: int) -> int:
