@@ -1,7 +1,7 @@
 """Run one job over a folder of landed tables and write its result.
 
     spark-submit --py-files openbell.zip openbell/__main__.py <job> <base_dir> <out_path> [name=value ...]
-    python -m openbell signals_mean_model s3a://bucket/landed s3a://bucket/out/signals
+    python -m openbell signals_mean_model /data/landed /data/out/signals
 
 Parameters are passed to the job as keyword arguments (strings; integers
 where the job expects them).  The result is written as Parquet.
