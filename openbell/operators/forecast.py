@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,30 +79,32 @@ def load_models(model_weights: DataFrame, names=None) -> dict:
 
 
 def _network_udf(bc_models):
-    """Scalar (iterator) Pandas UDF: (x, model_name) -> network output.
+    """Scalar (iterator) Arrow UDF: (x, model_name) -> network output.
 
-    A scalar UDF keeps the input rows' columns and partitioning, so the
-    running-bias window that follows reuses the company partitioning of the
-    feature windows instead of shuffling the scored rows again."""
+    The windows arrive as Arrow list arrays whose flat float32 values are
+    reshaped into a (rows, 40) matrix without a per-row Python object.  A
+    scalar UDF keeps the input rows' columns, so the scored frame carries its
+    other columns without a join."""
 
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         models = bc_models.value
         for xs, names in batches:
-            y = np.full(len(xs), np.nan)
-            if len(xs):
-                labels = names.to_numpy()
+            count = len(xs)
+            y = np.full(count, np.nan)
+            if count:
+                x = xs.flatten().to_numpy(zero_copy_only=False).reshape(count, -1)
+                labels = names.to_numpy(zero_copy_only=False)
                 for name in pd.unique(labels):
                     if name not in models:
                         continue
                     rows = np.flatnonzero(labels == name)
-                    x = np.stack(xs.to_numpy()[rows])
-                    # Small chunks keep the per-step arrays in cache.
                     for lo in range(0, len(rows), _CHUNK):
                         part = rows[lo:lo + _CHUNK]
-                        y[part] = forward(x[lo:lo + _CHUNK], models[name])
-            yield pd.Series(y)
+                        # Small chunks keep the per-step arrays in cache.
+                        y[part] = forward(x[part], models[name])
+            yield pa.array(y, type=pa.float64())
 
-    return F.pandas_udf(score, T.DoubleType())
+    return F.arrow_udf(score, T.DoubleType())
 
 
 def score_windows(windows: DataFrame, models: dict) -> DataFrame:
