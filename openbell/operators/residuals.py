@@ -52,13 +52,32 @@ def running_bias(settled: DataFrame) -> DataFrame:
 
 
 def trailing_bias(settled: DataFrame, lookback: int = 181) -> DataFrame:
-    """As ``running_bias`` over only the ``lookback - 1`` preceding forecasts."""
+    """As ``running_bias`` over only the ``lookback - 1`` preceding forecasts.
+
+    The trailing sum is a difference of running sums,
+    ``S(k-1) - S(k-lookback)``, so its cost does not grow with the lookback
+    (a sliding frame would re-add ``lookback`` rows for every forecast)."""
+    order = Window.partitionBy("company").orderBy("date")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    running = settled.select(
+        "date", "company",
+        F.coalesce(F.sum("residual").over(upto), F.lit(0)).alias("_s"),
+        F.count("residual").over(upto).alias("_c"),
+        F.coalesce(F.col("residual"), F.lit(0)).alias("_r"),
+        F.col("residual").isNotNull().cast("bigint").alias("_n"))
+    back = max(lookback, 1)
+    total = ((F.col("_s") - F.col("_r"))
+             - F.coalesce(F.lag("_s", back).over(order), F.lit(0))).cast(SUM_TYPE)
+    count = ((F.col("_c") - F.col("_n"))
+             - F.coalesce(F.lag("_c", back).over(order), F.lit(0))).cast("bigint")
     if lookback < 2:
-        empty = Window.partitionBy("company").orderBy("date").rowsBetween(-1, -1)
-        return _bias_over(settled.withColumn("residual", F.lit(None).cast(MONEY)), empty)
-    frame = (Window.partitionBy("company").orderBy("date")
-             .rowsBetween(-(lookback - 1), -1))
-    return _bias_over(settled, frame)
+        total, count = F.lit(0).cast(SUM_TYPE), F.lit(0).cast("bigint")
+    out = running.select("date", "company", total.alias("residual_sum"),
+                         count.alias("residual_count"))
+    return out.withColumn(
+        "bias",
+        F.when(F.col("residual_count") > 0,
+               F.col("residual_sum").cast("double") / F.col("residual_count").cast("double")))
 
 
 def _mean_double(col: str):
