@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from openbell.functions.calendar import utc_instant, wall_day
 from openbell.operators import broker as bk
+from openbell.operators import calendar as cal
 from openbell.operators import forecast as fc
 from openbell.operators import ingest as ing
 from openbell.operators import ledger as lg
@@ -69,6 +70,16 @@ def run_signal_backfill(spark: SparkSession, base_dir: str, store: Store,
         signals.unpersist()
 
 
+def run_forecast_backfill(spark: SparkSession, base_dir: str, store: Store,
+                          model: str = fc.DEFAULT_MODEL) -> None:
+    """Forecast every stored window with the network and append the
+    predictions (residuals are settled on read)."""
+    t = Tables(spark, base_dir)
+    prices = store.read("prices").select("date", "company", "open")
+    store.append("predictions",
+                 fc.lstm_forecast(prices, t.holidays(), t.model_weights(), model))
+
+
 def book_orders(orders: DataFrame, store: Store) -> None:
     """Write order records to the outbox and book them in the ledgers under
     their run day; existing ledger rows stay."""
@@ -84,6 +95,34 @@ def run_order_backfill(store: Store, lot: int = od.LOT) -> None:
     book_orders(od.order_backfill(actions, lot), store)
 
 
+def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, end=None,
+                     lot: int = od.LOT) -> DataFrame:
+    """The trading step for every trading day in ``[start, end]`` (one day
+    when ``end`` is None): each run trades the newest stored actions made by
+    then, sizes them against the stored ledgers plus the orders of earlier
+    runs, and books them under its day.  Computed for all days at once with
+    running windows, it books exactly what running the days one after
+    another would.  Returns the orders (``as_of, company, action, quantity,
+    holding_before``)."""
+    t = Tables(spark, base_dir)
+    if end is None:
+        day = dt.date.fromisoformat(str(start))
+        run_days = spark.createDataFrame([(day,)], "run_day date")
+    else:
+        run_days = (cal.trading_days(t.holidays(), start, end)
+                    .withColumnRenamed("day", "run_day"))
+    signals = store.read("actions").select("as_of", "date", "company", "action")
+    orders = od.replay_orders(od.traded_actions(signals, run_days),
+                              store.read("buy_trades"), store.read("sell_trades"), lot)
+    # Written before booking: the orders depend on the ledgers they update,
+    # so they must not be recomputed once booking has begun.
+    store.append("run_orders", orders)
+    booked = store.read("run_orders").join(run_days.withColumnRenamed("run_day", "as_of"),
+                                           "as_of", "left_semi")
+    book_orders(booked, store)
+    return booked
+
+
 def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
               model: str = fc.DEFAULT_MODEL, lot: int = od.LOT) -> DataFrame:
     """One run day: ingest the day's bars, forecast every company priced on

@@ -34,6 +34,14 @@ ACTIONS = T.StructType([
     T.StructField("as_of", T.DateType()),
 ])
 
+RUN_ORDERS = T.StructType([
+    T.StructField("as_of", T.DateType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("holding_before", T.LongType()),
+])
+
 FEATURES = T.StructType([
     T.StructField("as_of", T.DateType()),
     T.StructField("company", T.StringType()),
@@ -51,6 +59,7 @@ TABLES = {
     "predictions": (PREDICTIONS, ["date", "company"], "date"),
     "actions": (ACTIONS, ["date", "company"], "date"),
     "order_outbox": (OUTBOX, ["order_key"], "as_of"),
+    "run_orders": (RUN_ORDERS, ["as_of", "company"], "as_of"),
     "buy_trades": (LEDGER, ["date", "company"], "date"),
     "sell_trades": (LEDGER, ["date", "company"], "date"),
     "broker_events": (EVENTS, ["msg_id"], "msg_id"),

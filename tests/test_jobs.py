@@ -92,3 +92,27 @@ def test_weekday_filter(spark):
                                  "day date")
     kept = sorted(r.day.weekday() for r in weekday_filter(days, "day").collect())
     assert kept == [0, 1, 2, 3, 4]
+
+
+def test_trading_days_book_like_the_replay(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, base)
+    store = fresh_store(spark)
+    store.seed_ledgers(t.buy_trades(), t.sell_trades())
+    jobs.run_price_ingest(spark, base, store)
+    jobs.run_signal_backfill(spark, base, store, model=None)
+    got = rows_of(jobs.run_trading_days(spark, base, store, "2024-01-02", "2024-03-29").collect())
+    expected = rows_of(trading.daily_replay(spark, base, "2024-01-02", "2024-03-29").collect())
+    assert sorted(got) == sorted(expected) and got
+    names = ["run_orders", "order_outbox", "buy_trades", "sell_trades"]
+    first = counts(store, names)
+    jobs.run_trading_days(spark, base, store, "2024-01-02", "2024-03-29")
+    assert counts(store, names) == first
+    jobs.run_forecast_backfill(spark, base, store)
+    assert store.read("predictions").count() == first_predictions(spark, base)
+
+
+def first_predictions(spark, base):
+    from openbell.plans import forecasting
+
+    return forecasting.signals_mean_model(spark, base).count()
