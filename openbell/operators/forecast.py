@@ -8,7 +8,7 @@ Two models score the forty-price windows:
 Model weights are tiny and fixed by the architecture (13,729 parameters per
 model); the complete models are collected once, checked against a size bound
 and shipped to executors as a broadcast variable.  Windows are scored in
-Arrow batches with ``mapInPandas`` (one matrix product per step for the whole
+Arrow batches by a scalar Arrow UDF (one matrix product per step for the whole
 batch), never row by row.
 """
 
