@@ -118,12 +118,12 @@ def upcoming_holidays(holidays: DataFrame, start="2019-01-01", end="2024-12-31",
     instead of a non-equi join.
     """
     runs = trading_days(holidays, start, end).withColumnRenamed("day", "run_day")
+    # Days strictly between d and d + days: d + 1 .. d + days - 1 (none when days < 2).
+    offsets = F.sequence(F.lit(1), F.lit(max(days - 1, 1)))
     ahead = runs.select(
         "run_day",
-        F.explode(F.sequence(F.date_add("run_day", 1),
-                             F.date_add("run_day", max(days - 1, 1)))).alias("holiday"))
-    if days <= 1:
-        ahead = ahead.where(F.lit(False))
+        F.explode(F.transform(F.filter(offsets, lambda k: k <= days - 1),
+                              lambda k: F.date_add("run_day", k))).alias("holiday"))
     listed = F.broadcast(holiday_days(holidays).withColumnRenamed("day", "holiday"))
     return ahead.join(listed, "holiday", "left_semi").select("run_day", "holiday")
 

@@ -261,3 +261,14 @@ def test_order_sizing_matches_a_loop(spark):
     for r in sized:
         got.setdefault(r.company, []).append((r.quantity, r.holding_after))
     assert got == {k: v for k, v in expected.items() if v}
+
+
+@pytest.mark.parametrize("days,expected", [
+    (0, []), (1, []), (2, [(D(2021, 1, 5), D(2021, 1, 6))]),
+    (4, [(D(2021, 1, 4), D(2021, 1, 6)), (D(2021, 1, 5), D(2021, 1, 6))]),
+])
+def test_upcoming_holidays_bounds(spark, days, expected):
+    holidays = holidays_df(spark, [D(2021, 1, 6), D(2021, 1, 6)])
+    got = sorted((r.run_day, r.holiday) for r in
+                 cal.upcoming_holidays(holidays, "2021-01-01", "2021-01-10", days).collect())
+    assert got == expected
