@@ -38,8 +38,11 @@ def calendar_days(holidays: DataFrame, start, end) -> DataFrame:
     ``day``, ``weekday`` (ISO), ``is_trading``.
     """
     spark = holidays.sparkSession
+    first, last = _as_date(start), _as_date(end)
     days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(_as_date(start)), F.lit(_as_date(end)))).alias("day"))
+        F.explode(F.sequence(F.lit(first), F.lit(max(first, last)))).alias("day"))
+    if last < first:
+        days = days.where(F.lit(False))
     return mark_trading(days, "day", holidays)
 
 

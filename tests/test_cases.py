@@ -272,3 +272,9 @@ def test_upcoming_holidays_bounds(spark, days, expected):
     got = sorted((r.run_day, r.holiday) for r in
                  cal.upcoming_holidays(holidays, "2021-01-01", "2021-01-10", days).collect())
     assert got == expected
+
+
+def test_empty_calendar_range(spark):
+    holidays = holidays_df(spark, [D(2021, 1, 6)])
+    assert cal.trading_calendar(holidays, "2021-02-01", "2021-01-01").count() == 0
+    assert cal.trading_calendar(holidays, "2021-02-01", "2021-02-01").count() == 1
