@@ -34,6 +34,8 @@ from openbell.streaming.tables import append_new_keys
 
 WINDOW = 40
 LOT = 100
+# Upper bound on the listed closing days shipped to the stateful tasks.
+MAX_HOLIDAYS = 100_000
 
 SETTLED = T.StructType([
     T.StructField("date", T.DateType()),
@@ -175,9 +177,12 @@ def start_action_stream(spark: SparkSession, price_dir: str, holidays: DataFrame
     """Emit one action per new in-order price with a full window, and a
     ``late`` event per late price (``ACTION_EVENTS``)."""
     ship_by_value(sys.modules[__name__])
-    # The holiday list is a small published table: shipped to every task.
-    closed = frozenset(r["day"] for r in holidays.select("day").distinct().collect()
-                       if r["day"] is not None)
+    # The holiday list is a small published table, shipped to every task once
+    # its size is checked.
+    days = holidays.select("day").where(F.col("day").isNotNull()).distinct()
+    if days.count() > MAX_HOLIDAYS:
+        raise ValueError(f"more than {MAX_HOLIDAYS} holiday days; not shipping them to tasks")
+    closed = frozenset(r["day"] for r in days.collect())
     bc = spark.sparkContext.broadcast(closed)
     reader = spark.readStream.schema(PRICE_TABLE)
     if max_files_per_trigger:
