@@ -169,12 +169,19 @@ def forecast_by_model(prices: DataFrame, holidays: DataFrame, model_weights: Dat
                       model_routes: DataFrame, default: str = DEFAULT_MODEL) -> DataFrame:
     """Every window scored with the model routed to its company, else the
     default model; one pass over all companies."""
+    return routed_frame(prices, holidays, model_weights, model_routes, default).select(
+        "as_of", "date", "company", "model_name", "raw_forecast", "model_predicted")
+
+
+def routed_frame(prices: DataFrame, holidays: DataFrame, model_weights: DataFrame,
+                 model_routes: DataFrame, default: str = DEFAULT_MODEL) -> DataFrame:
+    """Every full window scored with its company's routed model (the default
+    otherwise), carrying run-day open and next stored price."""
     routes = model_routes.select("company", F.col("model_name").alias("_routed"))
-    windows = (scaled_windows(prices).join(routes, "company", "left")
+    windows = (scaled_frame(prices).join(routes, "company", "left")
                .withColumn("model_name", F.coalesce("_routed", F.lit(default)))
                .drop("_routed"))
-    models = load_models(model_weights)
-    return network_forecast(windows, holidays, models)
+    return network_frame(windows, holidays, load_models(model_weights))
 
 
 def mean_frame(prices: DataFrame, holidays: DataFrame, n: int = WINDOW) -> DataFrame:

@@ -127,3 +127,13 @@ def model_error_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count("*").alias("n_forecasts"),
                  F.count("_err").alias("n_settled"),
                  (F.sum("_err").cast("double") / F.count("_err").cast("double")).alias("mae")))
+
+
+def signal_backfill_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bias-boosted forecasts and actions for every window, each company
+    scored with its routed model (the default network otherwise)."""
+    t = Tables(spark, base_dir)
+    frame = fc.routed_frame(stored_prices(t), t.holidays(), t.model_weights(), t.model_routes())
+    return sg.signals_from_frame(frame).select(
+        "date", "company", "as_of", "model_name", "model_predicted", "boosted_prediction",
+        "action")

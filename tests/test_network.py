@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 import os
 
 import numpy as np
@@ -110,3 +111,16 @@ def test_routed_models(spark, data_root):
     for company, model in used.items():
         assert model == routed.get(company, fc.DEFAULT_MODEL)
     assert out.groupBy("date", "company").count().where(F.col("count") > 1).count() == 0
+
+
+def test_routed_signals_match_routed_forecasts(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    signals = {(r.date, r.company): r for r in
+               forecasting.signal_backfill_by_model(spark, base).collect()}
+    forecasts = {(r.date, r.company): r for r in
+                 forecasting.forecast_by_model(spark, base).collect()}
+    assert set(signals) == set(forecasts)
+    for key, f in forecasts.items():
+        s = signals[key]
+        assert (s.model_name, s.as_of) == (f.model_name, f.as_of)
+        assert abs(s.model_predicted - f.model_predicted) <= Decimal("0.01")
