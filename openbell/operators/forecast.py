@@ -29,7 +29,7 @@ from openbell.functions import network
 from openbell.functions.network import TENSOR_SHAPES, as_arrays, forward
 from openbell.operators.calendar import with_next_trading_day
 from openbell.session import ship_by_value
-from openbell.operators.prices import WINDOW, scaled_frame, scaled_windows, series_frame
+from openbell.operators.prices import WINDOW, scaled_frame, series_frame
 
 DEFAULT_MODEL = "lstm40_v1"
 # Rows scored per network pass inside an Arrow batch.
@@ -140,12 +140,6 @@ def network_frame(windows: DataFrame, holidays: DataFrame, models: dict) -> Data
                         to_cents(F.col("raw_forecast")).alias("model_predicted"))
 
 
-def network_forecast(windows: DataFrame, holidays: DataFrame, models: dict) -> DataFrame:
-    """``as_of, date, company, model_name, raw_forecast, model_predicted``."""
-    return network_frame(windows, holidays, models).select(
-        "as_of", "date", "company", "model_name", "raw_forecast", "model_predicted")
-
-
 def lstm_frame(prices: DataFrame, holidays: DataFrame, model_weights: DataFrame,
                model: str = DEFAULT_MODEL) -> DataFrame:
     """Every full window scored with one model, carrying run-day open and
