@@ -45,7 +45,8 @@ def ingest_batch(batch: DataFrame, companies: DataFrame, holidays: DataFrame,
         rejects = (classified.where(F.col("reason").isNotNull())
                    .dropDuplicates(["bar_id"])
                    .select("bar_id", "date", "company", "landed_at", "reason"))
-        append_new_keys(rejects, quarantine_path, ["bar_id"], QUARANTINE_TABLE)
+        append_new_keys(rejects, quarantine_path, ["bar_id"], QUARANTINE_TABLE,
+                        range_col="bar_id")
         winners = ing.first_landed(classified.where(F.col("reason").isNull()))
         append_new_keys(winners, price_path, ["date", "company"], PRICE_TABLE,
                         range_col="date")
