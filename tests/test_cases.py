@@ -278,3 +278,12 @@ def test_empty_calendar_range(spark):
     holidays = holidays_df(spark, [D(2021, 1, 6)])
     assert cal.trading_calendar(holidays, "2021-02-01", "2021-01-01").count() == 0
     assert cal.trading_calendar(holidays, "2021-02-01", "2021-02-01").count() == 1
+
+
+def test_missing_open_sells(spark):
+    data = [(D(2021, 1, 5), "AAA", D(2021, 1, 4), Decimal("11.00"), None, None)]
+    frame = spark.createDataFrame(
+        data, "date date, company string, as_of date, model_predicted decimal(15,2), "
+              "residual decimal(15,2), last_open decimal(15,2)")
+    out = sg.decide(sg.with_running_bias(frame)).collect()[0]
+    assert (out.boosted_prediction, out.action) == (Decimal("11.00"), "sell")
