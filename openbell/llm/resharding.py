@@ -26,11 +26,12 @@ def least_cost_flow(supply: list[int], capacity: list[int], cost: np.ndarray) ->
     left, room = np.array(supply, np.int64), np.array(capacity, np.int64)
     flow = np.zeros(cost.shape, np.int64)
     while left.any():
-        near = np.where(left > 0, 0.0, np.inf)          # cheapest way to each source
-        back = np.full(len(left), -1)                   # the target it came through
-        while True:
+        near, far = np.where(left > 0, 0.0, np.inf), np.full(len(room), np.inf)
+        back, origin = np.full(len(left), -1), np.full(len(room), -1)
+        while True:             # cheaper ways to targets, then back to sources by undoing a flow
             ways = near[:, None] + cost
-            far, origin = ways.min(axis=0), ways.argmin(axis=0)
+            better = ways.min(axis=0) < far - 1e-9
+            far[better], origin[better] = ways.min(axis=0)[better], ways.argmin(axis=0)[better]
             undo = np.where(flow > 0, far - cost, np.inf)
             better = undo.min(axis=1) < near - 1e-9
             if not better.any():
