@@ -3,20 +3,34 @@ slices of Arrow batches, and per-task word tables."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.session import fresh_location
+from openbell.session import fresh_location, ship_by_value
 
 # A side of a join is broadcast only when it has been counted and has at most
 # this many narrow rows; larger sides are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
+# Whole documents are long, so an Arrow batch holds fewer rows than usual.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession, name: str) -> None:
+    """Ready a session for the Python tasks of the operator module ``name``:
+    its code travels with the tasks, and their batches stay small."""
+    ship_by_value(sys.modules[__name__], sys.modules[name])
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps reuse
     it without recomputing, and a lost executor takes nothing with it."""
@@ -31,7 +45,7 @@ def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str,
-           most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           most: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of a slice hold about ``most``
     bytes; a longer single text gets a slice of its own."""
     for batch in batches:
@@ -52,7 +66,7 @@ class WordRows(dict):
     It starts afresh beyond ``most`` words, which bounds its memory.
     """
 
-    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], most: int = 400_000):
+    def __init__(self, describe: Callable[[list[bytes]], np.ndarray], most: int = 200_000):
         super().__init__()
         self.describe, self.most = describe, most
         self.new: list[bytes] = []

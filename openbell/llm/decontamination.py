@@ -13,9 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import slices
-from openbell.session import ship_by_value
+from openbell.llm.batches import prepare, slices
 
 ERROR_RATE = 0.06               # edits allowed for each character of an item
 LEAST_CHARS = 24                # shorter items say nothing about where a text is from
@@ -77,7 +75,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     Null texts hold nothing; items of fewer than ``LEAST_CHARS`` characters
     are not searched; rows that repeat a document give repeated matches.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["pieces_of"]))
+    prepare(documents.sparkSession, __name__)
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     found = documents.sparkSession.createDataFrame([], schema := "doc_id long, item_id long, distance int, end int")
     for items in _items(benchmark):

@@ -17,9 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import WordRows, slices
-from openbell.session import ship_by_value
+from openbell.llm.batches import WordRows, prepare, slices
 
 BUCKETS = 1 << 16               # trigrams are hashed into this many counts
 ROUNDS = 12                     # of expectation-maximisation
@@ -68,7 +66,7 @@ def fit_languages(documents: DataFrame, per_language: int = 1500) -> LanguageMod
     ignored.  About ``per_language`` documents of every language are read,
     chosen by a hash of doc_id; a rarer language gives all it has.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["fit_languages"]))
+    prepare(documents.sparkSession, __name__)
     labelled = documents.where("lang is not null and text is not null")
     share = {lang: per_language / n for lang, n in labelled.groupBy("lang").count().collect()}
     if not share:
@@ -146,7 +144,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     with its share).  A text that is null or has no letter, and any text under
     a model without languages, gives ``und``, 0 and an empty map.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["identify_languages"]))
+    prepare(documents.sparkSession, __name__)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     def predict(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,9 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import sized, slices, written
-from openbell.session import ship_by_value
+from openbell.llm.batches import prepare, sized, slices, written
 
 SPACE = b" \t\n\x0b\x0c\r"
 SHARDS = 64
@@ -148,17 +146,13 @@ def _filled(changes: DataFrame, filters: DataFrame) -> DataFrame:
         apply, "shard int, filter binary")
 
 
-def _ship() -> None:
-    ship_by_value(_batches, __import__(__name__, fromlist=["LineIndex"]))
-
-
 def index_lines(documents: DataFrame, min_docs: int = 5, min_chars: int = 40) -> LineIndex:
     """Index the long lines of whole documents.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Every row counts
     as one document, so rows that repeat a doc_id count each.
     """
-    _ship()
+    prepare(documents.sparkSession, __name__)
     held = written(_held(documents, min_chars), "held-lines")
     counts = written(_counted(held), "line-counts")
     none = counts.sparkSession.createDataFrame([], "shard int, filter binary")
@@ -181,7 +175,7 @@ def _changed(index: LineIndex, held: DataFrame, touched: DataFrame) -> LineIndex
 
 def add_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
     """A new index that also holds ``documents``."""
-    _ship()
+    prepare(documents.sparkSession, __name__)
     new = written(_held(documents, index.min_chars), "held-lines")
     return _changed(index, written(index.held.unionByName(new), "held-lines"), new.select("key").distinct())
 
@@ -189,7 +183,7 @@ def add_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     """A new index without the documents whose ``doc_id`` is given, as if they
     had never been added."""
-    _ship()
+    prepare(doc_ids.sparkSession, __name__)
     ids = doc_ids.select("doc_id").distinct()
     gone = written(index.held.join(ids, "doc_id", "left_semi").select("key").distinct(), "gone-lines")
     return _changed(index, written(index.held.join(ids, "doc_id", "left_anti"), "held-lines"), gone)
@@ -232,7 +226,7 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     lines, and adds ``n_lines``, the lines before, and ``n_dropped``.  A null
     or empty text is one empty line and becomes an empty text.
     """
-    _ship()
+    prepare(documents.sparkSession, __name__)
     min_chars = index.min_chars
     dropped = written(_droppable(index), "dropped-lines")
     joined = documents.join(

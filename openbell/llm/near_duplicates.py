@@ -8,8 +8,9 @@ on the full shingle sets.
 
 Large groups of copies never become all their pairs.  Equal texts are one
 class with one representative.  Members of a bucket are first compared with
-two pivots only, and confirmed links are joined into components; full pairs
-are formed only between members of a bucket that are then still apart.
+two pivots only, and confirmed links are joined into components; members of a
+bucket that are then still apart are compared in bounded piles, inside tasks
+that put out only the links which join components.
 """
 
 from __future__ import annotations
@@ -23,10 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import WordRows, sized, slices, written
+from openbell.llm.batches import WordRows, prepare, sized, slices, written
 from openbell.llm.components import connected_components
-from openbell.session import ship_by_value
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
@@ -34,8 +33,8 @@ HASHES = 256                    # the first BANDS * BAND_ROWS values form the ba
 BATCH = 32                      # signature values compared at a time
 VALUE = "<u2"                   # a value keeps 16 bits, equal by chance once in 65,536
 SIMILARITY_PERCENT = 75
-MISS_PROBABILITY = 1e-4
-PIVOT_TURNS = 2                 # turns before all open pairs are compared
+MISS_PROBABILITY = 1e-5
+PIVOT_TURNS = 2                 # turns with pivots before piles are compared
 PILE = 512                      # signatures compared with as many others at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,37 +132,74 @@ def _prune(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(matches)], ["a", "b", "matches"])
 
 
-def _pile(column: pa.ListArray, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, components, signatures and band values of one pile."""
-    ids, roots, signatures = column[row].values.flatten()
+def _pile(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Ids, components, signatures, band values and shingles of one pile."""
+    ids, roots, signatures, shingles = members.values.flatten()
     table = np.frombuffer(b"".join(signatures.to_pylist()), VALUE).reshape(-1, HASHES)
     bands = np.ascontiguousarray(table[:, :BANDS * BAND_ROWS]).view(f"<u{2 * BAND_ROWS}")
-    return ids.to_numpy(), roots.to_numpy(), table, bands
+    return ids.to_numpy(), roots.to_numpy(), table, bands, shingles.to_pylist()
+
+
+def _close_pairs(part: pa.RecordBatch, row: int, bounds: list[int]) -> Iterator[tuple]:
+    """The pairs of two piles of one bucket that may be similar, as positions.
+    A pair that shares several buckets is compared in the first of them only."""
+    band, same = part.column("band")[row].as_py(), part.column("same")[row].as_py()
+    left, right = _pile(part.column("left")[row]), _pile(part.column("right")[row])
+    (ids, roots, table, bands, _), (ids2, roots2, table2, bands2, _) = left, right
+    for start in range(0, len(ids), 64):
+        rows = slice(start, start + 64)
+        apart = roots[rows, None] != roots2
+        if same:
+            apart &= ids[rows, None] < ids2
+        for earlier in range(band):
+            apart &= bands[rows, None, earlier] != bands2[:, earlier]
+        x, y = np.nonzero(apart)
+        alive, _ = _survivors(table[x + start], table2[y], bounds)
+        yield left, right, x[alive] + start, y[alive]
+
+
+def _close_ids(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of all such pairs."""
+    bounds = least_matches(SIMILARITY_PERCENT / 100, MISS_PROBABILITY)
+    for part in parts:
+        for row in range(part.num_rows):
+            found = [np.concatenate([left[0][x], right[0][y]])
+                     for left, right, x, y in _close_pairs(part, row, bounds)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], ["doc_id"])
 
 
-def _prune_piles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare two piles of one bucket; a pair that shares several buckets is
-    compared in the first of them only."""
+def _link_piles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links confirmed on the full shingle sets.  A pair whose components a
+    link found here has already joined needs none."""
     bounds = least_matches(SIMILARITY_PERCENT / 100, MISS_PROBABILITY)
     for part in parts:
         for row in range(part.num_rows):
-            band, same = part.column("band")[row].as_py(), part.column("same")[row].as_py()
-            ids, roots, table, bands = _pile(part.column("left"), row)
-            ids2, roots2, table2, bands2 = _pile(part.column("right"), row)
-            for start in range(0, len(ids), 64):
-                rows = slice(start, start + 64)
-                open_pairs = roots[rows, None] != roots2
-                if same:
-                    open_pairs &= ids[rows, None] < ids2
-                for earlier in range(band):
-                    open_pairs &= bands[rows, None, earlier] != bands2[:, earlier]
-                x, y = np.nonzero(open_pairs)
-                x += start
-                alive, matches = _survivors(table[x], table2[y], bounds)
-                a, b = ids[x[alive]], ids2[y[alive]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(matches)],
-                    ["a", "b", "matches"])
+            above: dict[int, int] = {}
+
+            def top(root: int) -> int:
+                while root in above:
+                    root = above[root]
+                return root
+
+            sets: dict[int, frozenset] = {}
+            links = []
+            for left, right, x, y in _close_pairs(part, row, bounds):
+                for i, j in zip(x.tolist(), y.tolist()):
+                    a, b = top(int(left[1][i])), top(int(right[1][j]))
+                    if a == b:
+                        continue
+                    ends = []
+                    for side, k in ((left, i), (right, j)):
+                        own = int(side[0][k])
+                        if own not in sets:
+                            sets[own] = frozenset(np.frombuffer(side[4][k], np.uint64).tolist())
+                        ends.append(sets[own])
+                    common = len(ends[0] & ends[1])
+                    if 100 * common >= SIMILARITY_PERCENT * (len(ends[0]) + len(ends[1]) - common):
+                        above[a] = b
+                        links.append((int(left[0][i]), int(right[0][j])))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _confirm(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +220,15 @@ def _attach(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
 
 
+def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the documents with these ids."""
+    return written(docs.join(sized(written(ids.distinct(), "compared")), "doc_id", "left_semi")
+                   .mapInArrow(_sets, "doc_id long, shingles binary"), "shingles")
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    sets = written(docs.join(sized(ids), "doc_id", "left_semi")
-                   .mapInArrow(_sets, "doc_id long, shingles binary"), "shingles")
+    sets = _shingles(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     return written(_attach(pairs, sets, "shingles").mapInArrow(_confirm, "a long, b long"), "confirmed")
 
 
@@ -206,12 +246,6 @@ def _rooted(ids: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return ids.join(named, column, "left").withColumn("root", F.coalesce("root", column))
 
 
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose ends are still in different components."""
-    ends = _rooted(_rooted(pairs, "a", roots).withColumnRenamed("root", "x"), "b", roots)
-    return ends.where("x <> root").select(*pairs.columns)
-
-
 def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
     """Pairs of each member of a bucket with two pivots of it that are in
     other components; every turn has other pivots."""
@@ -243,7 +277,7 @@ def _open_piles(placed: DataFrame, signatures: DataFrame) -> DataFrame:
     piles = written(
         placed.join(sizes, ["bucket", "root"]).join(signatures, "doc_id")
         .groupBy("bucket", "band", "own", F.pmod(F.xxhash64("doc_id"), "piles").alias("pile"))
-        .agg(F.collect_list(F.struct("doc_id", "root", "signature")).alias("members")), "piles")
+        .agg(F.collect_list(F.struct("doc_id", "root", "signature", "shingles")).alias("members")), "piles")
     name = F.concat_ws(":", "own", "pile")
     left = piles.select("bucket", "band", F.col("own").alias("x"), name.alias("p"), F.col("members").alias("left"))
     right = piles.select("bucket", F.col("own").alias("y"), name.alias("q"), F.col("members").alias("right"))
@@ -262,7 +296,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     repeat a doc_id are each judged by their text.  An empty table gives an
     empty result.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["near_duplicates"]))
+    prepare(documents.sparkSession, __name__)
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     sketches = written(docs.mapInArrow(
         _sketch, "doc_id long, words binary, n_shingles long, signature binary"), "sketches")
@@ -280,22 +314,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = written(bucketed.join(shared, "bucket"), "buckets")
     links = members.sparkSession.createDataFrame([], "a long, b long")
     joined = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-    schema = "a long, b long, matches long"
-    for turn in range(PIVOT_TURNS + 1):
-        placed = _rooted(members, "doc_id", joined)
-        if turn < PIVOT_TURNS:
-            pairs = _attach(_pivot_pairs(placed, turn), firsts, "signature").mapInArrow(_prune, schema)
-        else:
-            pairs = _open_piles(placed, firsts).mapInArrow(_prune_piles, schema)
-        likely = written(pairs, "likely")
-        # One link settles a document, so its most similar partner is confirmed
-        # first, and the others only where that left two components apart.
+    for turn in range(PIVOT_TURNS):
+        pairs = _pivot_pairs(_rooted(members, "doc_id", joined), turn)
+        likely = written(_attach(pairs, firsts, "signature").mapInArrow(
+            _prune, "a long, b long, matches long"), "likely")
+        # One link settles a document: only its most similar pivot is confirmed.
         links = links.union(_confirmed(docs, _best(likely)))
         joined = connected_components(links)
-    rest = written(_apart(likely, joined), "likely")
-    if not rest.isEmpty():
-        links = links.union(_confirmed(docs, rest.select("a", "b")))
-        joined = connected_components(links)
+    placed = _rooted(members, "doc_id", joined)
+    piles = _open_piles(placed, firsts.withColumn("shingles", F.lit(None).cast("binary")))
+    close = written(piles.mapInArrow(_close_ids, "doc_id long").distinct(), "close")
+    piles = _open_piles(placed.join(close, "doc_id", "left_semi"),
+                        firsts.join(_shingles(docs, close), "doc_id"))
+    links = links.union(written(piles.mapInArrow(_link_piles, "a long, b long"), "confirmed"))
+    joined = connected_components(links)
     groups = (classes.join(joined, classes["first"] == joined["id"], "left")
               .select("words", F.coalesce("root", "first").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.session import ship_by_value
+from openbell.llm.batches import prepare
 
 PROJECTIONS = 64
 WIDTH = 2.72                    # of a window at radius 1
@@ -87,7 +86,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     rows where there are fewer candidates.  Queries are sent to the vectors in
     blocks, and each task answers with its own k nearest.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["CollisionIndex"]))
+    prepare(vectors.sparkSession, __name__)
     vectors, queries = (side.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                         .where(_usable(F.col("embedding")) & F.col("vec_id").isNotNull())
                         for side in (vectors, queries))

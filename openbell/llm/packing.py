@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import slices, written
-from openbell.session import ship_by_value
+from openbell.llm.batches import prepare, slices, written
 
 WINDOW = 4096
 STEP = 16                       # piece lengths are counted in steps of this many tokens
 END = 2                         # id that closes every document
-WORDS_KEPT = 350_000            # words whose ids a task remembers
+WORDS_KEPT = 200_000            # words whose ids a task remembers
 RANKED_TOGETHER = 50_000        # pieces that one task ranks, about
 
 
@@ -75,7 +73,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
     and gives the closing id alone.  Returns ``doc_id, start, length, ids,
     doc_tokens``, with ``ids`` as little-endian 32-bit numbers.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["tokenized_pieces"]))
+    prepare(documents.sparkSession, __name__)
     from tokenizers import Tokenizer
 
     encoder = Tokenizer.from_str(tokenizer)
@@ -184,7 +182,7 @@ def pack(pieces: DataFrame) -> DataFrame:
     piece's place in its sequence; the pieces of a sequence lie side by side.
     An empty table gives an empty result.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["pack"]))
+    prepare(pieces.sparkSession, __name__)
     pieces = written(pieces.withColumn("_bin", F.ceil(F.col("length") / STEP).cast("int")), "pieces")
     found = dict(pieces.groupBy("_bin").count().collect())
     histogram = np.zeros(WINDOW // STEP + 1, np.int64)

@@ -16,9 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import WordRows, slices
-from openbell.session import ship_by_value
+from openbell.llm.batches import WordRows, prepare, slices
 
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)               # lengths of character n-grams, in bytes
@@ -92,7 +90,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, most: int = 2000, seed:
     ``quality`` (1 good, 0 bad); unlabelled rows are ignored.  The bias is set
     to the labels' own frequencies.  Without labels every score is one half.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["fit_quality"]))
+    prepare(documents.sparkSession, __name__)
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
     share = dict(marked.groupBy("label").count().collect())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
@@ -133,7 +131,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     ``doc_id, score`` for every row.  A null text counts as empty; a text
     without words is scored by the label frequencies alone.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["score_quality"]))
+    prepare(documents.sparkSession, __name__)
     # The softmax of two classes needs only the difference of their outputs,
     # and that of an average is the average of each feature's difference.
     gains = (model.vectors @ (model.layer[:, 1] - model.layer[:, 0])).astype(np.float32)

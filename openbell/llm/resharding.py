@@ -13,9 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import written
-from openbell.session import ship_by_value
+from openbell.llm.batches import prepare, written
 
 BLOCK_ROWS = 50_000             # documents that are ordered together, about
 
@@ -64,7 +62,7 @@ def reshard(documents: DataFrame, shards: int) -> DataFrame:
     old_shard, shard, slot`` for every row, slots counting from 0 in each
     shard.  An empty table gives an empty result.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["reshard"]))
+    prepare(documents.sparkSession, __name__)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = written(documents.select(
         "doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),

@@ -14,9 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm import batches as _batches
-from openbell.llm.batches import written
-from openbell.session import ship_by_value
+from openbell.llm.batches import prepare, written
 
 RULES_PER_TRIE = 1_000_000      # about 300 MB in a worker; longer lists take several passes
 
@@ -88,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     ``#`` or the end.  A null url, or one without ``://``, has both empty.
     Where no rule fits, ``rule`` is null and the verdict is ``default``.
     """
-    ship_by_value(_batches, __import__(__name__, fromlist=["judge_urls"]))
+    prepare(pages.sparkSession, __name__)
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
