@@ -3,8 +3,8 @@
     spark-submit --py-files openbell.zip openbell/__main__.py <job> <base_dir> <out_path> [name=value ...]
     python -m openbell signals_mean_model /data/landed /data/out/signals
 
-Parameters are passed to the job as keyword arguments (strings; integers
-where the job expects them).  The result is written as Parquet.
+Parameters are passed to the job as keyword arguments: true or false, integers
+and comma-separated lists where the job expects them, strings elsewhere.  The result is written as Parquet.
 """
 
 from __future__ import annotations
@@ -35,8 +35,16 @@ def _coerce(fn, params: dict) -> dict:
     out = {}
     for key, value in params.items():
         default = sig[key].default if key in sig else None
-        out[key] = int(value) if isinstance(default, int) and not isinstance(default, bool) \
-            else value
+        if isinstance(default, bool):
+            if value.lower() not in ("true", "false"):
+                raise ValueError(f"{key} is true or false, not {value}")
+            out[key] = value.lower() == "true"
+        elif isinstance(default, int):
+            out[key] = int(value)
+        elif key == "companies":
+            out[key] = value.split(",")
+        else:
+            out[key] = value
     return out
 
 

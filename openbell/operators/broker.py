@@ -68,12 +68,14 @@ EVENT_COLUMNS = [
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _json_type_ok(v: Column, path: str, kind: str) -> Column:
+def _json_type_ok(v: Column, path: str, kind: str, stored: str) -> Column:
     t = F.schema_of_variant(F.variant_get(v, path, "variant"))
     if kind == "text":
         good = t == "STRING"
     else:
         good = t.isin(*_NUMERIC) | t.startswith("DECIMAL")
+        if stored in ("int", "bigint"):  # a fraction has no place in an id
+            good = good & F.coalesce(F.try_variant_get(v, path, "double") % 1 == 0, F.lit(False))
     return t.isNull() | (t == "VOID") | good
 
 
@@ -87,14 +89,17 @@ def _classified(messages: DataFrame) -> DataFrame:
     known = (messages
              .withColumn("_kind", kind_map[F.lower(F.col("kind"))])
              .where(F.col("_kind").isNotNull())
-             .withColumn("_v", F.try_parse_json("body"))
+             # The parser ignores text after a value, but not inside an array.
+             .withColumn("_v", F.when(
+                 F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull(),
+                 F.try_parse_json("body")))
              .dropDuplicates(["msg_id"]))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fields_ok = F.lit(True)
     for kind, fields in FIELDS.items():
         ok = F.lit(True)
-        for _, path, jtype, _ in fields:
-            ok = ok & _json_type_ok(F.col("_v"), path, jtype)
+        for _, path, jtype, stored in fields:
+            ok = ok & _json_type_ok(F.col("_v"), path, jtype, stored)
         fields_ok = F.when(F.col("_kind") == kind, ok).otherwise(fields_ok)
     reason = F.when(~is_object, "bad_json").when(~fields_ok, "bad_field")
     return known.withColumn("_reason", reason)

@@ -197,9 +197,9 @@ def late_bars(bars: DataFrame, companies: DataFrame, holidays: DataFrame,
     """Per company with late valid bars: how many, the worst lateness, and
     how many stored prices came from a late first-landed bar."""
     valid = valid_bars(bars, companies, holidays)
-    late = (valid.dropDuplicates(["bar_id"])
-            .withColumn("_late", lateness_days(F.col("date"), F.col("landed_at")))
+    late = (valid.withColumn("_late", lateness_days(F.col("date"), F.col("landed_at")))
             .where(F.col("_late") > days)
+            .dropDuplicates(["bar_id"])
             .groupBy("company").agg(F.count("*").alias("late_bars"),
                                     F.max("_late").cast("int").alias("max_days_late")))
     keys = (first_landed(valid)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from openbell.__main__ import jobs, main
+from openbell.__main__ import _coerce, jobs, main
 
 
 def test_every_job_is_runnable_by_name():
@@ -23,3 +23,9 @@ def test_cli_writes_the_result(spark, data_root):
 
     assert sorted(map(tuple, written.collect())) == sorted(
         map(tuple, latest_open(spark, base, "2023-12-31").collect()))
+
+
+def test_parameters_take_the_type_the_job_expects():
+    assert _coerce(jobs()["company_scan"], {"active_only": "false"}) == {"active_only": False}
+    assert _coerce(jobs()["price_history_scan"], {"companies": "ZQX"}) == {"companies": ["ZQX"]}
+    assert _coerce(jobs()["price_history_scan"], {"companies": "A,B"}) == {"companies": ["A", "B"]}
