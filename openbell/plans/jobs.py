@@ -125,14 +125,15 @@ def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, en
 
 def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
               model: str = fc.DEFAULT_MODEL, lot: int = od.LOT) -> DataFrame:
-    """One run day: ingest the day's bars, forecast every company priced on
+    """One run day: ingest every landed bar up to the day, late ones of
+    earlier days included, forecast every company priced on
     ``as_of`` with a full window, boost by the bias of its stored earlier
     predictions, decide, size against the ledgers (rows dated before
     ``as_of``), book.  Returns the day's sized actions."""
     t = Tables(spark, base_dir)
     day = dt.date.fromisoformat(str(as_of))
     day_col = F.lit(day)
-    ingest_bars(t.bars().where(wall_day(F.col("date")) == day_col), t.companies(),
+    ingest_bars(t.bars().where(wall_day(F.col("date")) <= day_col), t.companies(),
                 t.holidays(), store)
     prices = store.read("prices").select("date", "company", "open")
     history = prices.where(F.col("date") <= day_col)
