@@ -32,6 +32,8 @@ from openbell.session import ship_by_value
 from openbell.operators.prices import WINDOW, scaled_frame, series_frame
 
 DEFAULT_MODEL = "lstm40_v1"
+# Name under which forecasts of the exact stand-in are stored.
+STAND_IN = "mean40"
 # Rows scored per network pass inside an Arrow batch.
 _CHUNK = 512
 # Upper bound on the number of complete models shipped to every executor.

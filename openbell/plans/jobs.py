@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.functions.calendar import utc_instant, wall_day
+from openbell.functions.calendar import utc_instant
 from openbell.operators import broker as bk
 from openbell.operators import calendar as cal
 from openbell.operators import forecast as fc
@@ -29,10 +29,13 @@ def ingest_bars(bars: DataFrame, companies: DataFrame, holidays: DataFrame,
 
     The batch is ingested in landing order against what is stored: a key
     already stored keeps its price (the first write wins)."""
-    classified = ing.classify_bars(bars, companies, holidays)
-    store.append("bar_quarantine", classified.where(F.col("reason").isNotNull())
-                 .dropDuplicates(["bar_id"]))
-    store.append("prices", ing.first_landed(classified.where(F.col("reason").isNull())))
+    classified = ing.classify_bars(bars, companies, holidays).persist()
+    try:
+        store.append("bar_quarantine", classified.where(F.col("reason").isNotNull())
+                     .dropDuplicates(["bar_id"]))
+        store.append("prices", ing.first_landed(classified.where(F.col("reason").isNull())))
+    finally:
+        classified.unpersist()
 
 
 def run_price_ingest(spark: SparkSession, base_dir: str, store: Store,
@@ -62,7 +65,8 @@ def run_signal_backfill(spark: SparkSession, base_dir: str, store: Store,
     prices = store.read("prices").select("date", "company", "open")
     frame = (fc.mean_frame(prices, t.holidays()) if model is None
              else fc.lstm_frame(prices, t.holidays(), t.model_weights(), model))
-    signals = sg.signals_from_frame(frame).persist()
+    signals = (sg.signals_from_frame(frame)
+               .withColumn("model_name", F.lit(model or fc.STAND_IN)).persist())
     try:
         store.append("predictions", signals)
         store.append("actions", signals)
@@ -77,7 +81,8 @@ def run_forecast_backfill(spark: SparkSession, base_dir: str, store: Store,
     t = Tables(spark, base_dir)
     prices = store.read("prices").select("date", "company", "open")
     store.append("predictions",
-                 fc.lstm_forecast(prices, t.holidays(), t.model_weights(), model))
+                 fc.lstm_forecast(prices, t.holidays(), t.model_weights(), model)
+                 .withColumn("model_name", F.lit(model)))
 
 
 def book_orders(orders: DataFrame, store: Store) -> None:
@@ -89,16 +94,17 @@ def book_orders(orders: DataFrame, store: Store) -> None:
     store.append("sell_trades", rows.where(F.col("side") == "sell"))
 
 
-def run_order_backfill(store: Store, lot: int = od.LOT) -> None:
-    """Size orders over every stored action and book them."""
-    actions = store.read("actions").select("as_of", "date", "company", "action")
+def run_order_backfill(store: Store, lot: int = od.LOT,
+                       model: str | None = fc.DEFAULT_MODEL) -> None:
+    """Size orders over every stored action of one model and book them."""
+    actions = store.of_model("actions", model).select("as_of", "date", "company", "action")
     book_orders(od.order_backfill(actions, lot), store)
 
 
 def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, end=None,
-                     lot: int = od.LOT) -> DataFrame:
+                     lot: int = od.LOT, model: str | None = fc.DEFAULT_MODEL) -> DataFrame:
     """The trading step for every trading day in ``[start, end]`` (one day
-    when ``end`` is None): each run trades the newest stored actions made by
+    when ``end`` is None): each run trades the model's newest stored actions made by
     then, sizes them against the stored ledgers plus the orders of earlier
     runs, and books them under its day.  Computed for all days at once with
     running windows, it books exactly what running the days one after
@@ -111,7 +117,7 @@ def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, en
     else:
         run_days = (cal.trading_days(t.holidays(), start, end)
                     .withColumnRenamed("day", "run_day"))
-    signals = store.read("actions").select("as_of", "date", "company", "action")
+    signals = store.of_model("actions", model).select("as_of", "date", "company", "action")
     orders = od.replay_orders(od.traded_actions(signals, run_days),
                               store.read("buy_trades"), store.read("sell_trades"), lot)
     # Written before booking: the orders depend on the ledgers they update,
@@ -125,39 +131,54 @@ def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, en
 
 def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
               model: str = fc.DEFAULT_MODEL, lot: int = od.LOT) -> DataFrame:
-    """One run day: ingest every landed bar up to the day, late ones of
-    earlier days included, forecast every company priced on
-    ``as_of`` with a full window, boost by the bias of its stored earlier
-    predictions, decide, size against the ledgers (rows dated before
-    ``as_of``), book.  Returns the day's sized actions."""
+    """One run day: ingest what landed since the last run, forecast every
+    company priced on ``as_of`` from its newest window, boost by the bias of
+    the model's stored earlier predictions, decide, size against the ledgers
+    (rows dated before ``as_of``), book.  Returns the day's stored actions with
+    their order sizes."""
     t = Tables(spark, base_dir)
     day = dt.date.fromisoformat(str(as_of))
     day_col = F.lit(day)
-    ingest_bars(t.bars().where(wall_day(F.col("date")) <= day_col), t.companies(),
-                t.holidays(), store)
-    prices = store.read("prices").select("date", "company", "open")
-    history = prices.where(F.col("date") <= day_col)
-    frame = (fc.lstm_frame(history, t.holidays(), t.model_weights(), model)
+    ingest_bars(_landed_since_last_run(t.bars(), store), t.companies(), t.holidays(), store)
+    # A day's forecast needs one window per company, not the history.
+    newest = px.last_n_prices(store.read("prices"), day, px.WINDOW)
+    frame = (fc.lstm_frame(newest, t.holidays(), t.model_weights(), model)
              .where(F.col("as_of") == day_col))
-    past = (store.settled_predictions().where(F.col("as_of") < day_col)
+    past = (store.settled_predictions(model).where(F.col("as_of") < day_col)
             .groupBy("company").agg(F.sum("residual").alias("residual_sum"),
                                      F.count("residual").alias("residual_count")))
-    decided = sg.decide(frame.join(past, "company", "left")).persist()
-    store.append("predictions", decided)
-    store.append("actions", decided)
+    decided = (sg.decide(frame.join(past, "company", "left"))
+               .withColumn("model_name", F.lit(model)).persist())
+    try:
+        store.append("predictions", decided)
+        store.append("actions", decided)
+    finally:
+        decided.unpersist()
+    # Sized from the stored rows, so reading the result runs no forecast again.
+    keys = ["as_of", "date", "company"]
+    today = (store.of_model("actions", model).where(F.col("as_of") == day_col)
+             .join(store.of_model("predictions", model).select(*keys, "model_predicted"), keys))
     held = lg.positions(store.read("buy_trades"), store.read("sell_trades"), before=day)
     holding = F.coalesce(F.col("num_shares"), F.lit(0))
-    sized = decided.join(held, "company", "left").select(
+    sized = today.join(held, "company", "left").select(
         "as_of", "date", "company", "model_predicted", "boosted_prediction", "action",
         F.when(F.col("action") == "buy", F.lit(lot))
         .otherwise(F.greatest(holding, F.lit(0))).cast("bigint").alias("quantity"))
     book_orders(sized.where(F.col("quantity") > 0), store)
-    decided.unpersist()
-    # Recomputing the report reads the same stored inputs (earlier
-    # predictions, ledgers dated before the day), so it is deterministic.
     return sized
 
 
+def _landed_since_last_run(bars: DataFrame, store: Store) -> DataFrame:
+    """Bars that landed from a day before the newest stored landing on,
+    whatever day they are for; stored keys make the overlap harmless."""
+    newest = (store.read("prices").select("landed_at")
+              .union(store.read("bar_quarantine").select("landed_at"))
+              .agg((F.max("landed_at") - F.expr("interval 1 day")).alias("since")).first()["since"])
+    if newest is None:
+        return bars
+    return bars.where((F.col("landed_at") >= F.lit(newest)) | F.col("landed_at").isNull())
+
+
 def run_broker_ingest(spark: SparkSession, base_dir: str, store: Store) -> None:
     """Parse the broker log into typed events and a quarantine."""
     messages = Tables(spark, base_dir).broker_messages()

@@ -4,7 +4,8 @@ Every table has a key, and every write is an append of the rows whose key
 is not stored yet, so rerunning a job (or replaying a failed one) adds
 nothing and a stored row is never rewritten.  Derived values that change
 after the fact, such as a forecast's residual, are not stored: they are
-joined on read (``settled_predictions``).
+joined on read (``settled_predictions``).  Predictions and actions carry the
+name of their model, so those of different models never mix.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from openbell.operators.forecast import DEFAULT_MODEL, STAND_IN
 from openbell.sources.tables import LEDGER
 from openbell.streaming.broker import EVENTS, QUARANTINE
 from openbell.streaming.price_ingest import PRICE_TABLE, QUARANTINE_TABLE
@@ -20,6 +22,7 @@ from openbell.streaming.signals import OUTBOX
 from openbell.streaming.tables import append_new_keys, ensure_table
 
 PREDICTIONS = T.StructType([
+    T.StructField("model_name", T.StringType()),
     T.StructField("date", T.DateType()),
     T.StructField("company", T.StringType()),
     T.StructField("model_predicted", T.DecimalType(15, 2)),
@@ -27,6 +30,7 @@ PREDICTIONS = T.StructType([
 ])
 
 ACTIONS = T.StructType([
+    T.StructField("model_name", T.StringType()),
     T.StructField("date", T.DateType()),
     T.StructField("company", T.StringType()),
     T.StructField("boosted_prediction", T.DecimalType(15, 2)),
@@ -56,8 +60,8 @@ TABLES = {
     "prices": (PRICE_TABLE, ["date", "company"], "date"),
     "bar_quarantine": (QUARANTINE_TABLE, ["bar_id"], "bar_id"),
     "features": (FEATURES, ["as_of", "company"], "as_of"),
-    "predictions": (PREDICTIONS, ["date", "company"], "date"),
-    "actions": (ACTIONS, ["date", "company"], "date"),
+    "predictions": (PREDICTIONS, ["model_name", "date", "company"], "date"),
+    "actions": (ACTIONS, ["model_name", "date", "company"], "date"),
     "order_outbox": (OUTBOX, ["order_key"], "as_of"),
     "run_orders": (RUN_ORDERS, ["as_of", "company"], "as_of"),
     "buy_trades": (LEDGER, ["date", "company"], "date"),
@@ -94,11 +98,15 @@ class Store:
         self.append("buy_trades", buys)
         self.append("sell_trades", sells)
 
-    def settled_predictions(self) -> DataFrame:
-        """Stored predictions with their residual: the stored price on the
+    def of_model(self, name: str, model: str | None) -> DataFrame:
+        """Stored predictions or actions of one model (None: the stand-in)."""
+        return self.read(name).where(F.col("model_name") == (model or STAND_IN))
+
+    def settled_predictions(self, model: str | None = DEFAULT_MODEL) -> DataFrame:
+        """One model's stored predictions with their residual: the stored price on the
         forecast day minus the forecast, null until that price is stored."""
         prices = self.read("prices").select("date", "company", F.col("open").alias("_open"))
-        return (self.read("predictions").join(prices, ["date", "company"], "left")
+        return (self.of_model("predictions", model).join(prices, ["date", "company"], "left")
                 .select("date", "company", "model_predicted",
                         (F.col("_open") - F.col("model_predicted")).cast("decimal(15,2)")
                         .alias("residual"), "as_of"))

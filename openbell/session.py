@@ -2,11 +2,14 @@
 
 Jobs never pick machine-local temporary folders: anything they persist
 (lineage cuts, stream checkpoints, output tables) lives under the shared
-folder the cluster names in ``spark.checkpoint.dir``.
+folder the cluster names in ``spark.checkpoint.dir``.  Only a local session,
+where one machine does everything, may leave that setting out.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,12 +51,16 @@ def build_session(master: str | None = None, app_name: str = "openbell",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a job that must cut lineage or keep
-    stream progress has nowhere safe to do it.
+    Raises when a cluster names none: a job that must cut lineage or keep
+    stream progress has nowhere safe to do it.  A local session without the
+    setting gets a fresh folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="openbell-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that persist "
                            "state need a shared folder")

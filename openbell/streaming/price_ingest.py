@@ -11,6 +11,8 @@ order, as a landing folder fills.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,22 +56,24 @@ def ingest_batch(batch: DataFrame, companies: DataFrame, holidays: DataFrame,
         classified.unpersist()
 
 
-def start_price_ingest(spark: SparkSession, landing_dir: str, companies: DataFrame,
-                       holidays: DataFrame, price_path: str, quarantine_path: str,
+def start_price_ingest(spark: SparkSession, landing_dir: str, companies: Callable[[], DataFrame],
+                       holidays: Callable[[], DataFrame], price_path: str, quarantine_path: str,
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream over Parquet bars landing in ``landing_dir``."""
+    """Start the ingest stream over Parquet bars landing in ``landing_dir``.
+
+    ``companies`` and ``holidays`` are called for every batch and read their
+    table anew, so a company listed while the stream runs is accepted from its
+    next batch on.
+    """
     reader = spark.readStream.schema(BARS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     bars = reader.parquet(landing_dir)
-    # Re-read for every batch, so a company listed while the stream runs is
-    # accepted from its first bar on.
-    companies = companies.select("short_name")
-    holidays = holidays.select("day")
 
     def each(batch: DataFrame, _batch_id: int) -> None:
-        ingest_batch(batch, companies, holidays, price_path, quarantine_path)
+        ingest_batch(batch, companies().select("short_name"), holidays().select("day"),
+                     price_path, quarantine_path)
 
     writer = bars.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

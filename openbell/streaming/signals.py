@@ -28,14 +28,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from openbell.operators.calendar import with_next_trading_day
 from openbell.session import ship_by_value
 from openbell.streaming.price_ingest import PRICE_TABLE
 from openbell.streaming.tables import append_new_keys
 
 WINDOW = 40
 LOT = 100
-# Upper bound on the listed closing days shipped to the stateful tasks.
-MAX_HOLIDAYS = 100_000
 
 SETTLED = T.StructType([
     T.StructField("date", T.DateType()),
@@ -122,22 +121,14 @@ def half_up(num: int, den: int) -> int:
     return -mag if num < 0 else mag
 
 
-def next_trading_day(day: dt.date, closed: frozenset) -> dt.date:
-    nxt = day + dt.timedelta(days=1)
-    while nxt.weekday() >= 5 or nxt in closed:
-        nxt += dt.timedelta(days=1)
-    return nxt
-
-
 def _money(cents: int):
     from decimal import Decimal
     return Decimal(cents).scaleb(-2)
 
 
-def _action_updater(bc_closed, window: int):
+def _action_updater(window: int):
     def update(key, batches, state):
         company = key[0]
-        closed = bc_closed.value
         if state.exists:
             last_date, opens, pend_date, pend_cents, rsum, rcount = state.get
             opens = list(opens)
@@ -145,7 +136,7 @@ def _action_updater(bc_closed, window: int):
             last_date, opens, pend_date, pend_cents, rsum, rcount = None, [], None, None, 0, 0
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "bar_id"])
         out = []
-        for day, price in zip(rows["date"], rows["open"]):
+        for day, target, price in zip(rows["date"], rows["next_date"], rows["open"]):
             if last_date is not None and day <= last_date:
                 out.append(("late", None, company, day, None, None, None))
                 continue
@@ -162,7 +153,6 @@ def _action_updater(bc_closed, window: int):
                 n = max(rcount, 1)
                 num = forecast * n - (rsum if rcount else 0)
                 action = "buy" if num > cents * n else "sell"
-                target = next_trading_day(day, closed)
                 out.append(("action", target, company, day, _money(forecast),
                             _money(half_up(num, n)), action))
                 pend_date, pend_cents = target, forecast
@@ -177,19 +167,12 @@ def start_action_stream(spark: SparkSession, price_dir: str, holidays: DataFrame
     """Emit one action per new in-order price with a full window, and a
     ``late`` event per late price (``ACTION_EVENTS``)."""
     ship_by_value(sys.modules[__name__])
-    # The holiday list is a small published table, shipped to every task once
-    # its size is checked.
-    days = holidays.select("day").where(F.col("day").isNotNull()).distinct()
-    if days.count() > MAX_HOLIDAYS:
-        raise ValueError(f"more than {MAX_HOLIDAYS} holiday days; not shipping them to tasks")
-    closed = frozenset(r["day"] for r in days.collect())
-    bc = spark.sparkContext.broadcast(closed)
     reader = spark.readStream.schema(PRICE_TABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    prices = reader.parquet(price_dir)
+    prices = with_next_trading_day(reader.parquet(price_dir), "date", holidays, out="next_date")
     events = prices.groupBy("company").applyInPandasWithState(
-        _action_updater(bc, window), ACTION_EVENTS, ACTION_STATE, "append",
+        _action_updater(window), ACTION_EVENTS, ACTION_STATE, "append",
         GroupStateTimeout.NoTimeout)
     return (events.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from openbell.operators.forecast import DEFAULT_MODEL
 from openbell.plans import ingest, jobs, trading
 from openbell.plans.store import Store
 from openbell.sources.tables import Tables
@@ -37,6 +38,17 @@ def test_ingest_in_two_landings_equals_batch(spark, data_root):
     assert before["bar_quarantine"] == ingest.bar_quarantine(spark, base).count()
 
 
+def test_runs_that_see_only_landed_bars_store_every_price(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    store = fresh_store(spark)
+    for until in ("2020-03-01", "2021-07-15", "2021-07-16", "2023-01-01", "2100-01-01"):
+        landed = t.bars().where(F.col("landed_at") < F.lit(until).cast("timestamp"))
+        jobs.ingest_bars(jobs._landed_since_last_run(landed, store), t.companies(), t.holidays(), store)
+    stored = store.read("prices").select("date", "company", "open")
+    expected = ingest.price_ingest(spark, os.path.join(data_root, "sf0.001"))
+    assert sorted(rows_of(stored.collect())) == sorted(rows_of(expected.collect()))
+
+
 def test_daily_run_books_once(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     t = Tables(spark, base)
@@ -66,7 +78,7 @@ def test_backfills_write_each_table_once(spark, data_root):
     jobs.run_price_ingest(spark, base, store)
     jobs.write_features(store)
     jobs.run_signal_backfill(spark, base, store, model=None)
-    jobs.run_order_backfill(store)
+    jobs.run_order_backfill(store, model=None)
     jobs.run_broker_ingest(spark, base, store)
     names = ["features", "predictions", "actions", "order_outbox", "buy_trades",
              "sell_trades", "broker_events", "broker_quarantine"]
@@ -80,7 +92,7 @@ def test_backfills_write_each_table_once(spark, data_root):
     assert first["broker_events"] == broker.broker_event_ingest(spark, base).count()
     jobs.write_features(store)
     jobs.run_signal_backfill(spark, base, store, model=None)
-    jobs.run_order_backfill(store)
+    jobs.run_order_backfill(store, model=None)
     jobs.run_broker_ingest(spark, base, store)
     assert counts(store, names) == first
 
@@ -101,15 +113,20 @@ def test_trading_days_book_like_the_replay(spark, data_root):
     store.seed_ledgers(t.buy_trades(), t.sell_trades())
     jobs.run_price_ingest(spark, base, store)
     jobs.run_signal_backfill(spark, base, store, model=None)
-    got = rows_of(jobs.run_trading_days(spark, base, store, "2024-01-02", "2024-03-29").collect())
+    got = rows_of(jobs.run_trading_days(spark, base, store, "2024-01-02", "2024-03-29",
+                                        model=None).collect())
     expected = rows_of(trading.daily_replay(spark, base, "2024-01-02", "2024-03-29").collect())
     assert sorted(got) == sorted(expected) and got
     names = ["run_orders", "order_outbox", "buy_trades", "sell_trades"]
     first = counts(store, names)
-    jobs.run_trading_days(spark, base, store, "2024-01-02", "2024-03-29")
+    jobs.run_trading_days(spark, base, store, "2024-01-02", "2024-03-29", model=None)
     assert counts(store, names) == first
     jobs.run_forecast_backfill(spark, base, store)
-    assert store.read("predictions").count() == first_predictions(spark, base)
+    # The network's forecasts are stored beside the stand-in's, not mixed with them.
+    network = store.of_model("predictions", DEFAULT_MODEL)
+    stand_in = store.of_model("predictions", None)
+    assert network.count() == stand_in.count() == first_predictions(spark, base)
+    assert network.join(stand_in, ["date", "company", "model_predicted"]).count() < network.count()
 
 
 def first_predictions(spark, base):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from openbell.sources.tables import BARS
 from openbell.streaming.price_ingest import PRICE_TABLE, QUARANTINE_TABLE, start_price_ingest
-from openbell.streaming.signals import (ACTION_EVENTS, ORDER_EVENTS, half_up, next_trading_day,
+from openbell.streaming.signals import (ACTION_EVENTS, ORDER_EVENTS, half_up, start_action_stream,
                                         start_order_stream)
 
 UTC = dt.timezone.utc
@@ -37,7 +37,8 @@ def test_ingest_accepts_late_new_keys_across_restarts(spark):
     holidays = spark.createDataFrame([(dt.date(2021, 1, 1), "New Year")], "day date, name string")
 
     def run():
-        start_price_ingest(spark, f"{root}/landing", companies, holidays, f"{root}/prices",
+        start_price_ingest(spark, f"{root}/landing", lambda: companies, lambda: holidays,
+                           f"{root}/prices",
                            f"{root}/quarantine", f"{root}/cp",
                            max_files_per_trigger=1).awaitTermination()
 
@@ -59,6 +60,45 @@ def test_ingest_accepts_late_new_keys_across_restarts(spark):
     assert [(r.bar_id, r.reason) for r in rejects] == [(6, "unknown_company")]
 
 
+def test_ingest_accepts_a_company_listed_while_the_stream_runs(spark):
+    root = scratch(spark)
+    holidays = spark.createDataFrame([(dt.date(2021, 1, 1),)], "day date")
+    batches = []
+
+    def registry():
+        batches.append(None)
+        names = ["AAA"] if len(batches) == 1 else ["AAA", "BBB"]
+        return spark.createDataFrame([(name,) for name in names], "short_name string")
+
+    for bar, day in ((1, 4), (2, 5)):
+        land_bars(spark, f"{root}/landing", [(bar, dt.date(2021, 1, day), 10.0, "BBB", dt.date(2021, 1, day))])
+    start_price_ingest(spark, f"{root}/landing", registry, lambda: holidays, f"{root}/prices",
+                       f"{root}/quarantine", f"{root}/cp", max_files_per_trigger=1).awaitTermination()
+    rows = spark.read.schema(PRICE_TABLE).parquet(f"{root}/prices").collect()
+    assert [r.date for r in rows] == [dt.date(2021, 1, 5)]
+
+
+def test_action_stream_skips_holidays_and_reports_late_prices(spark):
+    root = scratch(spark)
+    D, at = dt.date, dt.datetime(2021, 1, 20, tzinfo=UTC)
+    holidays = spark.createDataFrame([(D(2021, 1, 18),)], "day date")
+
+    def run(rows):
+        data = [(day, "AAA", Decimal(price), at, bar) for bar, day, price in rows]
+        spark.createDataFrame(data, PRICE_TABLE).write.mode("append").parquet(f"{root}/prices")
+        start_action_stream(spark, f"{root}/prices", holidays, f"{root}/actions", f"{root}/cp",
+                            window=2).awaitTermination()
+
+    run([(1, D(2021, 1, 14), "10.00"), (2, D(2021, 1, 15), "12.00")])
+    run([(3, D(2021, 1, 13), "9.00"), (4, D(2021, 1, 19), "14.00")])
+    events = spark.read.schema(ACTION_EVENTS).parquet(f"{root}/actions").collect()
+    # The forecast of 11 for the 19th misses 14 by 3, so the next one, 13, is lowered to 10.
+    assert sorted((r.kind, r.as_of, r.date, r.boosted_prediction, r.action) for r in events) == [
+        ("action", D(2021, 1, 15), D(2021, 1, 19), Decimal("11.00"), "sell"),
+        ("action", D(2021, 1, 19), D(2021, 1, 20), Decimal("10.00"), "sell"),
+        ("late", D(2021, 1, 13), None, None, None)]
+
+
 def test_order_stream_carries_holdings_and_reports_stale_actions(spark):
     root = scratch(spark)
     D = dt.date
@@ -89,6 +129,3 @@ def test_order_stream_carries_holdings_and_reports_stale_actions(spark):
 
 def test_state_helpers():
     assert half_up(1005, 10) == 101 and half_up(-1005, 10) == -101 and half_up(4, 8) == 1
-    closed = frozenset({dt.date(2021, 1, 18)})
-    assert next_trading_day(dt.date(2021, 1, 15), closed) == dt.date(2021, 1, 19)
-    assert next_trading_day(dt.date(2021, 1, 7), frozenset()) == dt.date(2021, 1, 8)
