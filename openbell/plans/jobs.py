@@ -131,7 +131,7 @@ def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, en
 
 def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
               model: str = fc.DEFAULT_MODEL, lot: int = od.LOT) -> DataFrame:
-    """One run day: ingest what landed since the last run, forecast every
+    """One run day: ingest every landed bar that is not stored yet, forecast every
     company priced on ``as_of`` from its newest window, boost by the bias of
     the model's stored earlier predictions, decide, size against the ledgers
     (rows dated before ``as_of``), book.  Returns the day's stored actions with
@@ -139,7 +139,9 @@ def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
     t = Tables(spark, base_dir)
     day = dt.date.fromisoformat(str(as_of))
     day_col = F.lit(day)
-    ingest_bars(_landed_since_last_run(t.bars(), store), t.companies(), t.holidays(), store)
+    # All bars, whatever their age: a run that died half way or a bar that shows up
+    # long after its landing stamp leaves gaps that only the stored keys reveal.
+    run_price_ingest(spark, base_dir, store)
     # A day's forecast needs one window per company, not the history.
     newest = px.last_n_prices(store.read("prices"), day, px.WINDOW)
     frame = (fc.lstm_frame(newest, t.holidays(), t.model_weights(), model)
@@ -168,17 +170,6 @@ def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
     return sized
 
 
-def _landed_since_last_run(bars: DataFrame, store: Store) -> DataFrame:
-    """Bars that landed from a day before the newest stored landing on,
-    whatever day they are for; stored keys make the overlap harmless."""
-    newest = (store.read("prices").select("landed_at")
-              .union(store.read("bar_quarantine").select("landed_at"))
-              .agg((F.max("landed_at") - F.expr("interval 1 day")).alias("since")).first()["since"])
-    if newest is None:
-        return bars
-    return bars.where((F.col("landed_at") >= F.lit(newest)) | F.col("landed_at").isNull())
-
-
 def run_broker_ingest(spark: SparkSession, base_dir: str, store: Store) -> None:
     """Parse the broker log into typed events and a quarantine."""
     messages = Tables(spark, base_dir).broker_messages()

@@ -43,12 +43,22 @@ def test_runs_that_see_only_landed_bars_store_every_price(spark, data_root):
     store = fresh_store(spark)
     for until in ("2020-03-01", "2021-07-15", "2021-07-16", "2023-01-01", "2100-01-01"):
         landed = t.bars().where(F.col("landed_at") < F.lit(until).cast("timestamp"))
-        jobs.ingest_bars(jobs._landed_since_last_run(landed, store), t.companies(), t.holidays(), store)
+        jobs.ingest_bars(landed, t.companies(), t.holidays(), store)
     stored = store.read("prices").select("date", "company", "open")
     expected = ingest.price_ingest(spark, os.path.join(data_root, "sf0.001"))
     assert sorted(rows_of(stored.collect())) == sorted(rows_of(expected.collect()))
 
 
+def test_daily_run_stores_what_an_interrupted_run_left_out(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    store = fresh_store(spark)
+    # The state after a run that died between its two appends.
+    store.append("bar_quarantine", ingest.bar_quarantine(spark, base))
+    jobs.run_daily(spark, base, store, "2024-06-03")
+    stored = store.read("prices").select("date", "company", "open")
+    assert sorted(rows_of(stored.collect())) == sorted(rows_of(ingest.price_ingest(spark, base).collect()))
+
+
 def test_daily_run_books_once(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     t = Tables(spark, base)
