@@ -39,6 +39,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW = "_row"                    # column with a row's own number
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` written with a number of its own for every row, by which rows
+    with a repeated or null id can be told apart."""
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a written, narrow table for broadcast when its count allows it."""
     return F.broadcast(df) if df.count() <= most else df

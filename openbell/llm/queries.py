@@ -82,11 +82,11 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's shard of 24, moved from the files it lies in now."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "text", F.col("_metadata.file_path").alias("file"))
+    """Every document's place in 24 shards, written from the files it lies in now."""
+    docs = _table(spark, base_dir, "documents").select("*", F.col("_metadata.file_path").alias("file"))
     files = docs.select("file").distinct().withColumn(
         "shard", F.row_number().over(Window.orderBy("file")) - 1)  # one row a file
-    placed = reshard(docs.join(F.broadcast(files), "file"), SHARDS)
+    placed = reshard(docs.join(F.broadcast(files), "file").drop("file"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from openbell.llm.batches import prepare, written
+from openbell.llm.batches import ROW, numbered, prepare, sized, written
+from openbell.session import fresh_location
 
 BLOCK_ROWS = 50_000             # documents that are ordered together, about
 
@@ -52,21 +54,39 @@ def least_cost_flow(supply: list[int], capacity: list[int], cost: np.ndarray) ->
     return flow
 
 
+def _measured() -> list[Column]:
+    """A document's id, size and checksum."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return [F.col("doc_id"), (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
+
+
 def reshard(documents: DataFrame, shards: int) -> DataFrame:
-    """Give every document a new shard so that all shards have nearly the same
+    """Move documents to new shards so that all shards have nearly the same
     bytes and as few bytes as possible leave their old shard.
 
     Needs ``doc_id``, ``text`` and ``shard``, the old shard from 0; other
-    columns are ignored.  A document's size is its text's UTF-8 bytes plus 8
-    for its id; a null text has none.  Returns ``doc_id, size, text_crc32,
-    old_shard, shard, slot`` for every row, slots counting from 0 in each
-    shard.  An empty table gives an empty result.
+    columns move along.  A document's size is its text's UTF-8 bytes plus 8
+    for its id; a null text has none.  The shards that change are written to
+    the shared folder.  Returns ``doc_id, size, text_crc32, old_shard, shard,
+    slot`` for every row as it lies in its shard's files, slots counting from 0
+    in each shard.  An empty table gives an empty result.
     """
-    prepare(documents.sparkSession, __name__)
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    rows = written(documents.select(
-        "doc_id", (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.col("shard").cast("int").alias("old_shard")), "sizes")
+    rows = numbered(documents)
+    placed = written(place_documents(rows, shards), "places")
+    path = fresh_location(documents.sparkSession, "shards")
+    changed = write_changed_shards(rows, placed, path)
+    schema = T.StructType([rows.schema["doc_id"], rows.schema["text"], *(
+        placed.schema[name] for name in ("old_shard", "shard", "slot"))])
+    moved = documents.sparkSession.read.schema(schema).parquet(path)
+    return (moved.select(*_measured(), "old_shard", "shard", "slot")
+            .unionByName(placed.where(~F.col("shard").isin(changed)).drop(ROW)))
+
+
+def place_documents(rows: DataFrame, shards: int) -> DataFrame:
+    """The new shard and slot of every one of the ``numbered`` documents, with
+    its number and measures but without its text."""
+    prepare(rows.sparkSession, __name__)
+    rows = written(rows.select(ROW, *_measured(), F.col("shard").cast("int").alias("old_shard")), "sizes")
     counts = rows.groupBy("old_shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     blocked = written(rows.join(F.broadcast(counts), "old_shard").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks"), "blocks")
@@ -82,7 +102,7 @@ def reshard(documents: DataFrame, shards: int) -> DataFrame:
     ends = flow.ravel().cumsum()
     runs = np.flatnonzero(flow.ravel())
     starts = dict(zip(zip(blocks["old_shard"], blocks["block"]), blocks["size"].cumsum() - blocks["size"]))
-    shared = documents.sparkSession.sparkContext.broadcast((ends[runs], runs % shards, starts))
+    shared = rows.sparkSession.sparkContext.broadcast((ends[runs], runs % shards, starts))
 
     @F.pandas_udf("int")
     def place(old_shard: pd.Series, block: pd.Series, middle: pd.Series) -> pd.Series:
@@ -90,7 +110,7 @@ def reshard(documents: DataFrame, shards: int) -> DataFrame:
         at = middle.to_numpy() + np.array([starts[key] for key in zip(old_shard, block)])
         return pd.Series(targets[np.searchsorted(ends, at, "right")])
 
-    order = Window.partitionBy("old_shard", "block").orderBy("doc_id", "size", "text_crc32")
+    order = Window.partitionBy("old_shard", "block").orderBy("doc_id", "size", "text_crc32", ROW)
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = written(blocked.withColumn("middle", before - F.ceil(F.col("size") / 2)).withColumn(
         "shard", place("old_shard", "block", "middle")), "placed")
@@ -99,16 +119,18 @@ def reshard(documents: DataFrame, shards: int) -> DataFrame:
         Window.partitionBy("shard").orderBy("old_shard", "block")) - F.col("n")).alias("first"))
     rank = F.row_number().over(Window.partitionBy("shard", "old_shard", "block").orderBy("middle")) - 1
     return (placed.withColumn("rank", rank).join(first, ["shard", "old_shard", "block"])
-            .select("doc_id", "size", "text_crc32", "old_shard", "shard",
+            .select(ROW, "doc_id", "size", "text_crc32", "old_shard", "shard",
                     (F.col("first") + F.col("rank")).alias("slot")))
 
 
-def write_changed_shards(documents: DataFrame, placed: DataFrame, path: str) -> list[int]:
+def write_changed_shards(rows: DataFrame, placed: DataFrame, path: str) -> list[int]:
     """Write the new content of every shard that gains or loses a document to
     ``path``, one folder a shard, and return their numbers; the other shards'
-    files stay as they are.  doc_id must be unique here."""
+    files stay as they are.  Each of the ``numbered`` documents keeps its
+    columns and gets ``old_shard`` and ``slot``, in place of any it had."""
     moved = placed.where("shard <> old_shard")
     changed = sorted(row[0] for row in moved.select(F.explode(F.array("shard", "old_shard"))).distinct().collect())
-    (documents.drop("shard").join(placed.where(F.col("shard").isin(changed)).select("doc_id", "shard"), "doc_id")
+    places = placed.where(F.col("shard").isin(changed)).select(ROW, "old_shard", "shard", "slot")
+    (rows.drop("old_shard", "shard", "slot").join(sized(places), ROW).drop(ROW)
      .write.partitionBy("shard").parquet(path))
     return changed
