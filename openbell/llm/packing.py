@@ -38,6 +38,12 @@ BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b n
 MARKS = bytes({*range(33, 127)} - {*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 
 
+def stays_letters(text: str) -> bool:
+    """Whether ``text`` is letters alone also after the tokenizer has composed
+    it and lowered its case, which turn some letters into a letter and a mark."""
+    return text.lower().isalpha() and is_normalized("NFC", text)
+
+
 def learn_word(known: dict[bytes, bytes], encoder, model, word: bytes) -> bytes:
     """Add to ``known`` the token ids of a word without white space, as
     little-endian 32-bit numbers.
@@ -47,14 +53,14 @@ def learn_word(known: dict[bytes, bytes], encoder, model, word: bytes) -> bytes:
     else takes the whole tokenizer.
     """
     stem = word.rstrip(MARKS)
-    if len(stem) < len(word) and (stem[-1:].isalpha() or stem.decode("utf-8", "replace").isalpha()):
+    if len(stem) < len(word) and (stem[-1:].isalpha() or stays_letters(stem.decode("utf-8", "replace"))):
         ids = b"".join(known.get(part) or learn_word(known, encoder, model, part)
                        for part in (stem, word[len(stem):]))
     else:
         text = word.decode("utf-8", "replace")
         if word.isalpha():
             tokens = [token.id for token in model.tokenize(text)]
-        elif text.isalpha() and is_normalized("NFC", text) and "\u03a3" not in text:
+        elif stays_letters(text) and "\u03a3" not in text:
             characters = text.lower().encode().decode("latin-1").translate(BYTE_CHARACTERS)
             tokens = [token.id for token in model.tokenize(characters)]
         else:
