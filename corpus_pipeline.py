@@ -19,8 +19,6 @@ from openbell.llm.near_duplicates import near_duplicates
 from openbell.llm.queries import packed
 from openbell.sources.tables import table_path
 
-MAIN_SHARE = 0.5                # of a document's words in its main language
-
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``rejected``."""
@@ -29,10 +27,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a known language, and those that mix so many
-    that none makes up half of the text."""
-    found = identify_languages(docs, fit_languages(docs))
-    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MAIN_SHARE)))
+    """Drop documents without an identifiable language; those that mix several
+    stay.  Where no document has a label to learn from, all with letters stay."""
+    model = fit_languages(docs.where(F.col("lang") != UNKNOWN))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _without(docs, identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
