@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.llm.batches import sized, written
+from openbell.llm.batches import ROW, numbered, sized, written
 from openbell.llm.decontamination import find_benchmark_items
 from openbell.llm.language_mixture import UNKNOWN, fit_languages, identify_languages
 from openbell.llm.line_index import drop_repeated_lines, index_lines
@@ -20,10 +20,17 @@ from openbell.llm.queries import packed
 from openbell.sources.tables import table_path
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``."""
-    ids = sized(written(rejected.select("doc_id").distinct(), "rejected"))
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts of ``numbered`` documents with the row's number as id, so that
+    an operator judges rows with a repeated or null doc_id apart."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``numbered`` documents without the rows whose numbers are the ids in
+    ``rejected``."""
+    ids = sized(written(rejected.select(F.col("doc_id").alias(ROW)).distinct(), "rejected"))
+    return rows.join(ids, ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +39,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs.where(F.col("lang") != UNKNOWN))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _without(docs, identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
+    rows = numbered(docs)
+    return _without(rows, identify_languages(_by_row(rows), model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,14 +50,21 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keep one row of every group of near duplicates, that with the smallest
+    doc_id."""
+    rows = numbered(docs)
+    groups = written(near_duplicates(_by_row(rows)).select("doc_id", "component_id"), "groups")
+    named = groups.join(rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("name")), "doc_id")
+    first = named.groupBy("component_id").agg(
+        F.min(F.struct(F.col("name").isNull(), "name", "doc_id")).alias("first"))
+    return _without(rows, groups.join(first.select("first.doc_id"), "doc_id", "left_anti"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, find_benchmark_items(docs, benchmark))
+    rows = numbered(docs)
+    return _without(rows, find_benchmark_items(_by_row(rows), benchmark))
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
