@@ -12,15 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from openbell.llm.batches import ROW
+from openbell.llm.conversation_repair import repair_conversations
 from openbell.llm.decontamination import find_benchmark_items
 from openbell.llm.language_mixture import fit_languages, held_out, identify_languages
 from openbell.llm.line_index import drop_repeated_lines, index_lines
 from openbell.llm.near_duplicates import near_duplicates
 from openbell.llm.nearest_vectors import nearest_vectors
 from openbell.llm.packing import pack, tokenized_pieces
+from openbell.llm.periodic_runs import collapse_runs
 from openbell.llm.quality import fit_quality, score_quality
 from openbell.llm.resharding import reshard
 from openbell.llm.secret_scan import BASE_RULES, find_secrets, span_text
+from openbell.llm.source_mix import mix_sources
 from openbell.llm.url_rules import UrlRule, judge_urls
 from openbell.sources.tables import table_path
 
@@ -118,3 +122,27 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's near-duplicate group and whether it is the one kept."""
     return near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """How each text repeats itself: its runs, the strongest of them, and
+    digests of all runs and of the text without the repeats."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(documents).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """What was wrong with each conversation, the edits that repair it, and a
+    digest of the repaired turns."""
+    lines = F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"]))
+    return repair_conversations(turns, conversations).withColumn(
+        "repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("turns")
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix weighted by source takes from every document."""
+    return (mix_sources(_table(spark, base_dir, "documents"))
+            .groupBy(ROW, "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken")).drop(ROW))
