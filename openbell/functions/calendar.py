@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,13 +40,15 @@ def utc_day(ts: Column) -> Column:
         F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int"))
 
 
+def utc_time(value=None) -> dt.datetime:
+    """The instant of a UTC wall time such as ``"2024-01-01 00:00:00"`` (or of a
+    ``datetime``); without one, the present."""
+    if value is None:
+        return dt.datetime.now(dt.timezone.utc)
+    stamp = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
+
+
 def utc_instant(value) -> Column:
-    """A timestamp literal for a UTC wall time such as ``"2024-01-01 00:00:00"``
-    (or a ``datetime``), independent of the session time zone."""
-    import datetime as dt
-
-    if isinstance(value, dt.datetime):
-        stamp = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-    else:
-        stamp = dt.datetime.fromisoformat(str(value)).replace(tzinfo=dt.timezone.utc)
-    return F.lit(stamp)
+    """A timestamp literal for a UTC wall time, independent of the session time zone."""
+    return F.lit(utc_time(value))

@@ -125,13 +125,15 @@ def unscale(y, lo, hi):
 
 
 CARRIED = ("last_open", "next_date", "next_open")
+# What the state of a company adds to its newest window.
+STATE_COLUMNS = ("residual_sum", "residual_count", "holding")
 
 
 def network_frame(windows: DataFrame, holidays: DataFrame, models: dict) -> DataFrame:
     """Scored windows (needs ``model_name``; the run-day open and next stored
     price are carried through when present) unscaled and dated the next
     trading day."""
-    carried = [c for c in CARRIED if c in windows.columns]
+    carried = [c for c in CARRIED + STATE_COLUMNS if c in windows.columns]
     scored = score_windows(
         windows.select("as_of", "company", "model_name", *carried, "x", "lo", "hi"), models)
     priced = scored.select(

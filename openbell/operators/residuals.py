@@ -128,14 +128,13 @@ def residual_quantiles(settled: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[1].cast(MONEY).alias("p90")))
 
 
-def update_residuals(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """The stored predictions with each still-null residual set from its
-    forecast day's price, where that price now exists.  Keyed by (date,
-    company): no other column changes and no row is added, so the result can
-    replace the stored table (a copy-on-write update, as Parquet has no
-    in-place UPDATE)."""
-    actual = prices.select("date", "company", F.col("open").alias("_actual"))
-    joined = stored.join(actual, ["date", "company"], "left")
+def update_residuals(stored: DataFrame, new_prices: DataFrame) -> DataFrame:
+    """The stored predictions with the residual of every new price's day and
+    company set to open minus forecast, in place of any value there.  Rows
+    without a new price stay as they are, and a price without a prediction adds
+    no row."""
+    actual = new_prices.select("date", "company", F.col("open").alias("_actual"))
     fresh = (F.col("_actual") - F.col("model_predicted")).cast(MONEY)
-    return joined.select(*[F.coalesce(F.col("residual"), fresh).alias("residual")
-                           if c == "residual" else F.col(c) for c in stored.columns])
+    return (stored.join(actual, ["date", "company"], "left")
+            .select(*[F.coalesce(fresh, "residual").alias("residual") if c == "residual" else F.col(c)
+                      for c in stored.columns]))

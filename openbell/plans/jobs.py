@@ -6,11 +6,12 @@ Each job is idempotent: rerunning it for the same input appends nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openbell.functions.calendar import utc_instant
+from openbell.functions.calendar import utc_instant, utc_time
 from openbell.operators import broker as bk
 from openbell.operators import calendar as cal
 from openbell.operators import forecast as fc
@@ -18,7 +19,9 @@ from openbell.operators import ingest as ing
 from openbell.operators import ledger as lg
 from openbell.operators import orders as od
 from openbell.operators import prices as px
+from openbell.operators import residuals as rs
 from openbell.operators import signals as sg
+from openbell.operators import state as st
 from openbell.plans.store import Store
 from openbell.sources.tables import Tables
 
@@ -51,6 +54,94 @@ def run_price_ingest(spark: SparkSession, base_dir: str, store: Store,
     ingest_bars(bars, t.companies(), t.holidays(), store)
 
 
+def adopt_tables(spark: SparkSession, base_dir: str, store: Store, landed_until,
+                 model: str = fc.DEFAULT_MODEL) -> None:
+    """Fill an empty store with the prices, predictions and ledgers of an earlier
+    deployment, whose last run had read the bars landed before ``landed_until``
+    (a UTC wall time)."""
+    t = Tables(spark, base_dir)
+    store.append("prices", t.stored_prices())
+    store.seed_ledgers(t.buy_trades(), t.sell_trades())
+    predictions = t.stored_predictions().withColumn("model_name", F.lit(model))
+    store.commit(store.write_parts("predictions", predictions), utc_time(landed_until))
+
+
+def _flows(store: Store) -> DataFrame:
+    return lg.signed(store.read("buy_trades"), store.read("sell_trades"))
+
+
+def build_state(store: Store, model: str = fc.DEFAULT_MODEL) -> None:
+    """Compute the state of every company under one model from all stored rows:
+    prices, residuals, and trades before the day of the last run."""
+    stands = store.committed()
+    day = stands.booked_until or (stands.landed_until or utc_time()).date()
+    state = st.merge_states(st.of_prices(store.read("prices"))
+                            .unionByName(st.of_residuals(store.of_model("predictions", model).drop("model_name")))
+                            .unionByName(st.of_flows(_flows(store).where(F.col("date") < F.lit(day)))))
+    store.commit(store.write_parts("state", state.withColumn("model_name", F.lit(model))), booked_until=day)
+
+
+def settle_new_prices(spark: SparkSession, base_dir: str, store: Store, landed_until=None,
+                      as_of: dt.date | None = None) -> None:
+    """Take in the bars that landed since the last run and before ``landed_until``
+    (a UTC wall time, by default the present).
+
+    New prices are appended; each sets the residual of the stored predictions of
+    its day and company; and the states of the companies are brought up to date,
+    also with the trades before ``as_of``.  Only the months with a new price are
+    rewritten.  What the run has read is noted together with these changes, after
+    everything else is stored: a run that dies before is repeated by the next
+    one, which finds the prices by their landing time.
+    """
+    stands, until = store.committed(), utc_time(landed_until)
+    since = stands.landed_until
+    if since and until <= since:
+        return
+    run_price_ingest(spark, base_dir, store, since, until)
+    landed = F.col("landed_at") < F.lit(until)
+    new = store.read("prices").where(landed & (F.col("landed_at") >= F.lit(since)) if since else landed)
+    months = [row[0] for row in new.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    old = store.read("predictions", months)
+    parts = store.write_parts("predictions", rs.update_residuals(old, new))
+
+    states, booked = store.read("state"), stands.booked_until
+    models = [row[0] for row in states.select("model_name").distinct().collect()]
+    if models:
+        each = F.explode(F.array(*map(F.lit, models))).alias("model_name")
+        keys = ["date", "company"]
+        met = old.join(new.select(*keys, "open"), keys).where(F.col("model_name").isin(models))
+        changes = [st.of_prices(new.select("*", each)), st.of_residuals(met, sign=-1),
+                   st.of_residuals(met.withColumn("residual", F.col("open") - F.col("model_predicted")))]
+        if as_of and booked and as_of > booked:
+            flows = _flows(store).where((F.col("date") >= F.lit(booked)) & (F.col("date") < F.lit(as_of)))
+            changes.append(st.of_flows(flows.select("*", each)))
+            booked = as_of
+        parts |= store.write_parts("state", st.merge_states(reduce(DataFrame.unionByName, changes, states)))
+    store.commit(parts, until, booked)
+
+
+def state_before(store: Store, as_of: dt.date, model: str = fc.DEFAULT_MODEL) -> DataFrame:
+    """The stored state as a run on ``as_of`` needs it: prices and settled
+    predictions dated up to that day, and trades before it.
+
+    What is stored for later days is taken off again.  There is little of it
+    unless a past day is repeated, and only companies with later prices have
+    their window read from the price table.
+    """
+    day, booked = F.lit(as_of), F.lit(store.committed().booked_until)
+    state = store.of_model("state", model).drop("model_name")
+    later = store.of_model("predictions", model).drop("model_name").where(F.col("date") > day)
+    date = F.col("date")
+    missing = _flows(store).where((date >= booked) & (date < day))
+    early = _flows(store).where((date >= day) & (date < booked))
+    newest = F.get("recent", F.lit(0))["date"]
+    ahead = state.where(newest > day).select("company")
+    windows = st.of_prices(px.last_n_prices(store.read("prices").join(ahead, "company", "left_semi"), as_of))
+    kept = state.withColumn("recent", F.when(newest <= day, F.col("recent")).otherwise(F.array().cast(st.RECENT)))
+    parts = [kept, windows, st.of_residuals(later, sign=-1), st.of_flows(missing), st.of_flows(early, sign=-1)]
+    return st.merge_states(reduce(DataFrame.unionByName, parts)).drop("n_prices")
+
+
 def write_features(store: Store) -> None:
     """Write the scaled feature table from the stored prices."""
     store.append("features", px.scaled_windows(store.read("prices").select(
@@ -92,6 +183,11 @@ def book_orders(orders: DataFrame, store: Store) -> None:
     rows = lg.ledger_rows(orders)
     store.append("buy_trades", rows.where(F.col("side") == "buy"))
     store.append("sell_trades", rows.where(F.col("side") == "sell"))
+    booked, first = store.committed().booked_until, orders.agg(F.min("as_of")).first()[0]
+    if booked and first and first < booked:
+        # The state covers the ledgers of these days, so their new rows are missing in it.
+        for (model,) in store.read("state").select("model_name").distinct().collect():
+            build_state(store, model)
 
 
 def run_order_backfill(store: Store, lot: int = od.LOT,
@@ -130,44 +226,40 @@ def run_trading_days(spark: SparkSession, base_dir: str, store: Store, start, en
 
 
 def run_daily(spark: SparkSession, base_dir: str, store: Store, as_of,
-              model: str = fc.DEFAULT_MODEL, lot: int = od.LOT) -> DataFrame:
-    """One run day: ingest every landed bar that is not stored yet, forecast every
-    company priced on ``as_of`` from its newest window, boost by the bias of
-    the model's stored earlier predictions, decide, size against the ledgers
-    (rows dated before ``as_of``), book.  Returns the day's stored actions with
-    their order sizes."""
+              model: str = fc.DEFAULT_MODEL, lot: int = od.LOT, landed_until=None) -> DataFrame:
+    """One run day: take in the bars landed since the last run, forecast every
+    company priced on ``as_of`` from its newest window, boost by its bias,
+    decide, size against the shares held before the day, and book.
+
+    Windows, biases and holdings come from the stored state, one row a company,
+    so a run costs one day of data.  Its result is stored first, and predictions,
+    actions, order records and ledger rows follow from the stored rows; repeating
+    a day, or finishing one that was cut off, adds only what is missing.  Returns
+    the day's actions with their order sizes.
+    """
     t = Tables(spark, base_dir)
     day = dt.date.fromisoformat(str(as_of))
-    day_col = F.lit(day)
-    # All bars, whatever their age: a run that died half way or a bar that shows up
-    # long after its landing stamp leaves gaps that only the stored keys reveal.
-    run_price_ingest(spark, base_dir, store)
-    # A day's forecast needs one window per company, not the history.
-    newest = px.last_n_prices(store.read("prices"), day, px.WINDOW)
-    frame = (fc.lstm_frame(newest, t.holidays(), t.model_weights(), model)
-             .where(F.col("as_of") == day_col))
-    past = (store.settled_predictions(model).where(F.col("as_of") < day_col)
-            .groupBy("company").agg(F.sum("residual").alias("residual_sum"),
-                                     F.count("residual").alias("residual_count")))
-    decided = (sg.decide(frame.join(past, "company", "left"))
-               .withColumn("model_name", F.lit(model)).persist())
-    try:
-        store.append("predictions", decided)
-        store.append("actions", decided)
-    finally:
-        decided.unpersist()
-    # Sized from the stored rows, so reading the result runs no forecast again.
-    keys = ["as_of", "date", "company"]
-    today = (store.of_model("actions", model).where(F.col("as_of") == day_col)
-             .join(store.of_model("predictions", model).select(*keys, "model_predicted"), keys))
-    held = lg.positions(store.read("buy_trades"), store.read("sell_trades"), before=day)
-    holding = F.coalesce(F.col("num_shares"), F.lit(0))
-    sized = today.join(held, "company", "left").select(
-        "as_of", "date", "company", "model_predicted", "boosted_prediction", "action",
-        F.when(F.col("action") == "buy", F.lit(lot))
-        .otherwise(F.greatest(holding, F.lit(0))).cast("bigint").alias("quantity"))
-    book_orders(sized.where(F.col("quantity") > 0), store)
-    return sized
+    settle_new_prices(spark, base_dir, store, landed_until, day)
+    if store.of_model("state", model).isEmpty():
+        build_state(store, model)
+    known = state_before(store, day, model)
+    priced = known.where((F.size("recent") == px.WINDOW) & (F.get("recent", F.lit(0))["date"] == F.lit(day)))
+    windows = px.scale_lags(priced.select(
+        F.lit(day).alias("as_of"), "company", F.get("recent", F.lit(0))["open"].alias("last_open"),
+        "residual_sum", "residual_count", "holding", F.col("recent.open").alias("lags")),
+        keep=("last_open", "residual_sum", "residual_count", "holding"))
+    decided = sg.decide(fc.network_frame(windows.withColumn("model_name", F.lit(model)), t.holidays(),
+                                         fc.load_models(t.model_weights(), [model])))
+    bias = F.when(F.col("residual_count") > 0, F.col("residual_sum").cast("double") / F.col("residual_count"))
+    held = F.greatest("holding", F.lit(0))
+    store.append("daily_results", decided.withColumn("bias", F.coalesce(bias, F.lit(0.0))).withColumn(
+        "quantity", F.when(F.col("action") == "buy", F.lit(lot)).otherwise(held)))
+
+    results = store.of_model("daily_results", model).where(F.col("as_of") == F.lit(day))
+    store.append("predictions", results)
+    store.append("actions", results)
+    book_orders(results.where(F.col("quantity") > 0), store)
+    return results.select("as_of", "date", "company", "model_predicted", "boosted_prediction", "action", "quantity")
 
 
 def run_broker_ingest(spark: SparkSession, base_dir: str, store: Store) -> None:

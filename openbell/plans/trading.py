@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from openbell.operators import account as ac
 from openbell.operators import calendar as cal
 from openbell.operators import ledger as lg
 from openbell.operators import orders as od
@@ -121,3 +122,32 @@ def daily_run(spark: SparkSession, base_dir: str, as_of: str = "2024-06-03",
         F.greatest(holding, F.lit(0)))
     return rows.select("as_of", "date", "company", "model_predicted", "boosted_prediction",
                        "action", qty.cast("bigint").alias("quantity"))
+
+
+def _filled_trades(t: Tables) -> DataFrame:
+    return ac.filled_trades(t.buy_trades(), t.sell_trades(), t.trade_fills())
+
+
+def account_history(spark: SparkSession, base_dir: str, start=1000) -> DataFrame:
+    """Cash at the prices paid, value of the shares held, and their total after
+    every trading day."""
+    t = Tables(spark, base_dir)
+    return ac.account_history(_filled_trades(t), stored_prices(t), start)
+
+
+def realized_profits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every sale earned with the oldest shares held."""
+    return ac.realized_profits(_filled_trades(Tables(spark, base_dir)))
+
+
+def strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What trading all stored forecasts would have made, under both bias rules."""
+    t = Tables(spark, base_dir)
+    return ac.strategy_backtest(t.stored_predictions(), t.stored_prices())
+
+
+def actions_newest_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stand-in signals as ``date, company, boosted_prediction, action``, newest
+    first, then by company."""
+    return (signals_frame(Tables(spark, base_dir)).select("date", "company", "boosted_prediction", "action")
+            .orderBy(F.col("date").desc(), "company"))

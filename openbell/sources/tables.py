@@ -60,6 +60,27 @@ LEDGER = T.StructType([
     T.StructField("num_shares", T.LongType()),
 ])
 
+# Prices and forecasts as a running deployment left them.
+STORED_PRICES = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("open", T.DecimalType(15, 2)),
+])
+STORED_PREDICTIONS = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("model_predicted", T.DecimalType(15, 2)),
+    T.StructField("residual", T.DecimalType(15, 2)),
+])
+
+# Average price per share of a booked trade that was filled.
+TRADE_FILLS = T.StructType([
+    T.StructField("side", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("company", T.StringType()),
+    T.StructField("price", T.DecimalType(15, 2)),
+])
+
 # Raw broker callback log.
 BROKER_MESSAGES = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -77,6 +98,9 @@ SCHEMAS = {
     "model_routes": MODEL_ROUTES,
     "buy_trades": LEDGER,
     "sell_trades": LEDGER,
+    "stored_prices": STORED_PRICES,
+    "stored_predictions": STORED_PREDICTIONS,
+    "trade_fills": TRADE_FILLS,
     "broker_messages": BROKER_MESSAGES,
 }
 
@@ -123,3 +147,12 @@ class Tables:
 
     def broker_messages(self) -> DataFrame:
         return self.read("broker_messages")
+
+    def stored_prices(self) -> DataFrame:
+        return self.read("stored_prices")
+
+    def stored_predictions(self) -> DataFrame:
+        return self.read("stored_predictions")
+
+    def trade_fills(self) -> DataFrame:
+        return self.read("trade_fills")

@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table at ``path`` if none exists yet."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path``."""
+    fs, hadoop_path = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
