@@ -81,6 +81,14 @@ def build_state(store: Store, model: str = fc.DEFAULT_MODEL) -> None:
     store.commit(store.write_parts("state", state.withColumn("model_name", F.lit(model))), booked_until=day)
 
 
+def settled_parts(store: Store, new: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Write the predictions of the months of these prices anew, with the residuals
+    that the prices set.  Returns the rows before and the parts to commit."""
+    months = [row[0] for row in new.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
+    old = store.read("predictions", months)
+    return old, store.write_parts("predictions", rs.update_residuals(old, new))
+
+
 def settle_new_prices(spark: SparkSession, base_dir: str, store: Store, landed_until=None,
                       as_of: dt.date | None = None) -> None:
     """Take in the bars that landed since the last run and before ``landed_until``
@@ -100,10 +108,7 @@ def settle_new_prices(spark: SparkSession, base_dir: str, store: Store, landed_u
     run_price_ingest(spark, base_dir, store, since, until)
     landed = F.col("landed_at") < F.lit(until)
     new = store.read("prices").where(landed & (F.col("landed_at") >= F.lit(since)) if since else landed)
-    months = [row[0] for row in new.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-    old = store.read("predictions", months)
-    parts = store.write_parts("predictions", rs.update_residuals(old, new))
-
+    old, parts = settled_parts(store, new)
     states, booked = store.read("state"), stands.booked_until
     models = [row[0] for row in states.select("model_name").distinct().collect()]
     if models:
@@ -149,11 +154,14 @@ def write_features(store: Store) -> None:
 
 
 def run_signal_backfill(spark: SparkSession, base_dir: str, store: Store,
-                        model: str | None = fc.DEFAULT_MODEL) -> None:
+                        model: str | None = fc.DEFAULT_MODEL, before: dt.date | None = None) -> None:
     """Forecast every stored window (the network, or the stand-in when
-    ``model`` is None), then append predictions and actions."""
+    ``model`` is None), or those ending ``before`` a day, then append predictions
+    and actions."""
     t = Tables(spark, base_dir)
     prices = store.read("prices").select("date", "company", "open")
+    if before:
+        prices = prices.where(F.col("date") < F.lit(before))
     frame = (fc.mean_frame(prices, t.holidays()) if model is None
              else fc.lstm_frame(prices, t.holidays(), t.model_weights(), model))
     signals = (sg.signals_from_frame(frame)
@@ -168,12 +176,11 @@ def run_signal_backfill(spark: SparkSession, base_dir: str, store: Store,
 def run_forecast_backfill(spark: SparkSession, base_dir: str, store: Store,
                           model: str = fc.DEFAULT_MODEL) -> None:
     """Forecast every stored window with the network and append the
-    predictions (residuals are settled on read)."""
+    predictions, settled where their day's price is stored."""
     t = Tables(spark, base_dir)
     prices = store.read("prices").select("date", "company", "open")
-    store.append("predictions",
-                 fc.lstm_forecast(prices, t.holidays(), t.model_weights(), model)
-                 .withColumn("model_name", F.lit(model)))
+    frame = fc.lstm_frame(prices, t.holidays(), t.model_weights(), model)
+    store.append("predictions", sg.settle_in_series(frame).withColumn("model_name", F.lit(model)))
 
 
 def book_orders(orders: DataFrame, store: Store) -> None:

@@ -8,12 +8,11 @@ from collections import defaultdict, deque
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from openbell.operators.forecast import DEFAULT_MODEL
-from openbell.plans import jobs, stored, trading
-from openbell.sources.tables import Tables
+from openbell.plans import broker, forecasting, ingest, jobs, stored, trading
+from openbell.plans import prices as prices_jobs
 from tests import plain
+from tests.compare import rows_of
 
 LAST_RUN = dt.datetime(2024, 6, 1, 12, tzinfo=plain.UTC)
 FOLDERS = ["odd", "sf0.001"]
@@ -242,3 +241,17 @@ def test_listings_are_ordered(spark, base):
     actions = trading.actions_newest_first(spark, base).collect()
     keys = [(-row.date.toordinal(), row.company.encode()) for row in actions]
     assert keys == sorted(keys) and len(keys) == len(set(keys)) > 0
+
+
+BOOKED = {"price_ingest": ingest, "insert_new_prices": ingest, "scaled_windows": prices_jobs,
+          "forecast_backfill": forecasting, "forecast_residuals": forecasting, "signals_mean_model": forecasting,
+          "signal_backfill": forecasting, "order_backfill": trading, "order_outbox": trading, "ledger_append": trading,
+          "daily_trade": trading, "daily_replay": trading, "daily_run": trading, "broker_event_ingest": broker}
+
+
+@pytest.mark.parametrize("name", BOOKED)
+def test_stored_rows_are_those_computed(spark, data_root, name):
+    base = os.path.join(data_root, "sf0.001")
+    got, want = getattr(stored, name)(spark, base), getattr(BOOKED[name], name)(spark, base)
+    assert got.columns == want.columns and [t for _, t in got.dtypes] == [t for _, t in want.dtypes]
+    assert sorted(rows_of(got.collect()), key=repr) == sorted(rows_of(want.collect()), key=repr)
