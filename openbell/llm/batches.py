@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from openbell.session import fresh_location, ship_by_value
@@ -39,13 +40,48 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Written intermediates of one run.  Each is removed once a later one has
+    taken its place, so they do not pile up on the disk."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def written(self, df: DataFrame, purpose: str) -> DataFrame:
+        """``df`` written under a name and read back.  An earlier table of that
+        name is removed afterwards: ``df`` may still read it."""
+        path = fresh_location(self.spark, purpose)
+        df.write.parquet(path)
+        self.remove(purpose)
+        self.paths[purpose] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *purposes: str) -> None:
+        """Remove tables that nothing reads any more."""
+        for path in [self.paths.pop(purpose) for purpose in purposes if purpose in self.paths]:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 ROW = "_row"                    # column with a row's own number
+FILE_ROWS = 1 << 40             # more than a file has
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` written with a number of its own for every row, by which rows
-    with a repeated or null id can be told apart."""
-    return written(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """``df`` with a number of its own for every row, by which rows with a
+    repeated or null id can be told apart.
+
+    The number is the row's place in its Parquet file and so is the same whenever
+    the row is read.  Rows that do not come straight from files are written first.
+    """
+    try:
+        found = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    except AnalysisException:
+        return numbered(written(df, "numbered"))
+    files = found.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    place = (F.col("_number") * FILE_ROWS + F.col("_at")).alias(ROW)
+    return found.join(F.broadcast(files), "_file").select(*df.columns, place)  # a row for each file
 
 
 def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm.batches import written
+from openbell.llm.batches import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Map every linked id to the smallest id it can reach.
 
     ``links`` has two long columns, ``a`` and ``b``.  Returns ``(id, root)``
     for every id in a link other than the roots themselves.  Each pass joins
     every id's neighbours to the smallest of them, so chains shorten
     geometrically; ids with many links are pre-aggregated before the shuffle.
-    Links to itself and null ids are ignored; an empty table gives no rows.
+    Links to itself and null ids are ignored; an empty table gives no rows.  The
+    result is a written table of ``scratch``, named ``components``.
     """
-    edges = written(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
-                    .where("id > root").distinct(), "links")
+    scratch = scratch or Scratch(links.sparkSession)
+    edges = scratch.written(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
+                    .where("id > root").distinct(), "components")
     seen = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
@@ -31,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 .join(least, "id")
                 .select(F.col("other").alias("id"), F.least("id", "least").alias("root")).distinct())
         least = wide.groupBy("id").agg(F.min("root").alias("least"))
-        edges = written(
+        edges = scratch.written(
             wide.join(least, "id").where("root <> least")
             .select(F.col("root").alias("id"), F.col("least").alias("root"))
-            .union(least).distinct(), "links")
+            .union(least).distinct(), "components")

@@ -7,10 +7,10 @@ similarity falls below the chosen miss probability; what survives is confirmed
 on the full shingle sets.
 
 Large groups of copies never become all their pairs.  Equal texts are one
-class with one representative.  Members of a bucket are first compared with
-two pivots only, and confirmed links are joined into components; members of a
-bucket that are then still apart are compared in bounded piles, inside tasks
-that put out only the links which join components.
+class with one representative.  Every document is first compared with a single
+other, the pivot of most of its buckets, and confirmed links are joined into
+components; members of a bucket that are then still apart are compared in bounded
+piles, inside tasks that put out only the links which join components.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm.batches import WordRows, prepare, sized, slices, written
+from openbell.llm.batches import Scratch, WordRows, prepare, sized, slices
 from openbell.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -35,7 +35,8 @@ VALUE = "<u2"                   # a value keeps 16 bits, equal by chance once in
 SIMILARITY_PERCENT = 75
 MISS_PROBABILITY = 1e-5
 PIVOT_TURNS = 2                 # turns with pivots before piles are compared
-PILE = 512                      # signatures compared with as many others at a time
+PILE = 512                      # documents compared with as many others at a time
+PILE_SHINGLES = 1 << 20         # and about as many shingles of theirs
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,7 +69,8 @@ def signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) ->
     for start in range(0, len(shingles), 1024):
         part = shingles[start:start + 1024, None] * factors + shifts
         np.minimum(least, part.min(axis=0), out=least)
-    return (least >> np.uint64(48)).astype(VALUE)
+    # The low bits: the high ones of a minimum shrink as texts grow.
+    return (least & np.uint64(0xFFFF)).astype(VALUE)
 
 
 def _sketch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +113,14 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return bounds
 
 
-def _survivors(left: np.ndarray, right: np.ndarray, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of two signature tables may be similar, and their matches."""
+def _survivors(left: np.ndarray, right: np.ndarray, bounds: list[int]) -> np.ndarray:
+    """Which rows of two signature tables may be similar."""
     alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
     for k, bound in enumerate(bounds):
         span = slice(k * BATCH, (k + 1) * BATCH)
         matches[alive] += (left[alive, span] == right[alive, span]).sum(axis=1)
         alive = alive[matches[alive] >= bound]
-    return alive, matches[alive]
+    return alive
 
 
 def _prune(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +128,8 @@ def _prune(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(parts, "left"):
         left, right = (np.frombuffer(b"".join(part.column(c).to_pylist()), VALUE).reshape(-1, HASHES)
                        for c in ("left", "right"))
-        alive, matches = _survivors(left, right, bounds)
-        kept = pa.array(alive)
-        yield pa.RecordBatch.from_arrays([part.column("a").take(kept), part.column("b").take(kept),
-                                          pa.array(matches)], ["a", "b", "matches"])
+        kept = pa.array(_survivors(left, right, bounds))
+        yield pa.RecordBatch.from_arrays([part.column("a").take(kept), part.column("b").take(kept)], ["a", "b"])
 
 
 def _pile(members: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -154,18 +154,20 @@ def _close_pairs(part: pa.RecordBatch, row: int, bounds: list[int]) -> Iterator[
         for earlier in range(band):
             apart &= bands[rows, None, earlier] != bands2[:, earlier]
         x, y = np.nonzero(apart)
-        alive, _ = _survivors(table[x + start], table2[y], bounds)
+        alive = _survivors(table[x + start], table2[y], bounds)
         yield left, right, x[alive] + start, y[alive]
 
 
 def _close_ids(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of all such pairs."""
+    """The documents of all such pairs, with the bucket in which they are compared."""
     bounds = least_matches(SIMILARITY_PERCENT / 100, MISS_PROBABILITY)
     for part in parts:
         for row in range(part.num_rows):
-            found = [np.concatenate([left[0][x], right[0][y]])
-                     for left, right, x, y in _close_pairs(part, row, bounds)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], ["doc_id"])
+            found = np.unique(np.concatenate([np.concatenate([left[0][x], right[0][y]])
+                                              for left, right, x, y in _close_pairs(part, row, bounds)]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(found), part.column("bucket")[row].as_py(), np.int64)), pa.array(found)],
+                ["bucket", "doc_id"])
 
 
 def _link_piles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,41 +205,29 @@ def _link_piles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(parts, "left"):
-        keep = []
-        for left, right in zip(part.column("left").to_pylist(), part.column("right").to_pylist()):
-            both = len(left) // 8 + len(right) // 8
-            common = both - len(np.unique(np.frombuffer(left + right, np.uint64)))
-            keep.append(100 * common >= SIMILARITY_PERCENT * (both - common))
-        mask = pa.array(keep, pa.bool_())
-        yield pa.RecordBatch.from_arrays([part.column("a").filter(mask), part.column("b").filter(mask)],
-                                         ["a", "b"])
+    words = WordRows(_word_hashes)
+    for batch in slices(parts, "left"):
+        for part in slices([batch], "right"):
+            sides = []
+            for side in ("left", "right"):
+                rows, numbers = words.of([(t or b"").lower().split() for t in part.column(side).to_pylist()])
+                sides.append([shingle_set(rows[n]) for n in numbers])
+            keep = []
+            for left, right in zip(*sides):
+                both = len(left) + len(right)
+                common = both - len(np.unique(np.concatenate([left, right])))
+                keep.append(100 * common >= SIMILARITY_PERCENT * (both - common))
+            mask = pa.array(keep, pa.bool_())
+            yield pa.RecordBatch.from_arrays([part.column("a").filter(mask), part.column("b").filter(mask)],
+                                             ["a", "b"])
 
 
 def _attach(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    left = values.select(F.col("doc_id").alias("a"), F.col(column).alias("left"))
+    """Add the values of both documents to written pairs, of which each document
+    ``a`` has one."""
+    left = values.select(F.col("doc_id").alias("a"), F.col(column).alias("left")).join(sized(pairs), "a")
     right = values.select(F.col("doc_id").alias("b"), F.col(column).alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-
-
-def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` of the documents with these ids."""
-    return written(docs.join(sized(written(ids.distinct(), "compared")), "doc_id", "left_semi")
-                   .mapInArrow(_sets, "doc_id long, shingles binary"), "shingles")
-
-
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    sets = _shingles(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    return written(_attach(pairs, sets, "shingles").mapInArrow(_confirm, "a long, b long"), "confirmed")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    """For every document in ``pairs`` its most similar partner."""
-    rate = F.col("matches") * 2 ** 40 + F.pmod(F.xxhash64("a", "b"), F.lit(2 ** 40))
-    ends = pairs.select("a", "b", rate.alias("rate"), F.explode(F.array("a", "b")).alias("doc_id"))
-    best = ends.groupBy("doc_id").agg(F.max("rate").alias("rate"))
-    return ends.join(best, ["doc_id", "rate"]).select("a", "b").distinct()
+    return left.join(right.join(sized(pairs.select("b").distinct()), "b", "left_semi"), "b").select("a", "b", "left", "right")
 
 
 def _rooted(ids: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -247,42 +237,38 @@ def _rooted(ids: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each member of a bucket with two pivots of it that are in
-    other components; every turn has other pivots."""
-    marked = placed.withColumn("mark", F.xxhash64("doc_id", F.lit(turn)))
-    pivots = marked.groupBy("bucket").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"),
-        F.min("mark").alias("low"), F.max("mark").alias("high")).where("first < last")
-    rows = written(marked.join(pivots, "bucket").select(
-        "bucket", "doc_id", "root", F.col("mark").isin(F.col("low"), F.col("high")).alias("pivot")), "open")
-    left = rows.select("bucket", F.col("doc_id").alias("a"), F.col("root").alias("x"))
-    right = rows.where("pivot").select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("y"))
-    return (left.join(right, "bucket").where("x <> y")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _open_piles(placed: DataFrame, signatures: DataFrame) -> DataFrame:
+    """For each document the pivot it shares most buckets with, if that is in
+    another component; every turn has other pivots."""
+    mark = F.xxhash64("doc_id", F.lit(turn))
+    pivots = placed.groupBy("bucket").agg(F.min(F.struct(mark, "doc_id", "root")).alias("pivot"))
+    shared = (placed.join(pivots, "bucket").groupBy("doc_id", "root", "pivot").agg(F.count("*").alias("n")))
+    best = shared.groupBy("doc_id", "root").agg(F.max(F.struct("n", "pivot")).alias("best"))
+    return best.where("root <> best.pivot.root").select(F.col("doc_id").alias("a"), F.col("best.pivot.doc_id").alias("b"))
+
+
+def _open_piles(placed: DataFrame, values: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of piles that hold, between them, every pair of a bucket that is
     in different components.
 
     A component with many members in a bucket has piles of its own, which are
     compared with the others' but not with each other.
     """
-    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    parts = placed.groupBy("bucket", "root").agg(
+        F.greatest(F.count("*") / PILE, F.sum("n_shingles") / PILE_SHINGLES).alias("n"))
     whole = parts.groupBy("bucket").agg(
-        F.sum(F.when(F.col("n") <= PILE, F.col("n"))).alias("mixed"), F.count("*").alias("roots")).where("roots > 1")
+        F.sum(F.when(F.col("n") <= 1, F.col("n"))).alias("mixed"), F.count("*").alias("roots")).where("roots > 1")
     sizes = parts.join(whole, "bucket").select(
-        "bucket", "root", F.when(F.col("n") > PILE, F.col("root")).alias("own"),
-        F.ceil(F.when(F.col("n") > PILE, F.col("n")).otherwise(F.col("mixed")) / PILE).alias("piles"))
-    piles = written(
-        placed.join(sizes, ["bucket", "root"]).join(signatures, "doc_id")
+        "bucket", "root", F.when(F.col("n") > 1, F.col("root")).alias("own"),
+        F.ceil(F.when(F.col("n") > 1, F.col("n")).otherwise(F.col("mixed"))).alias("piles"))
+    piles = scratch.written(
+        placed.drop("n_shingles").join(sizes, ["bucket", "root"]).join(values, "doc_id")
         .groupBy("bucket", "band", "own", F.pmod(F.xxhash64("doc_id"), "piles").alias("pile"))
         .agg(F.collect_list(F.struct("doc_id", "root", "signature", "shingles")).alias("members")), "piles")
     name = F.concat_ws(":", "own", "pile")
     left = piles.select("bucket", "band", F.col("own").alias("x"), name.alias("p"), F.col("members").alias("left"))
     right = piles.select("bucket", F.col("own").alias("y"), name.alias("q"), F.col("members").alias("right"))
     return (left.join(right, "bucket").where("p <= q and (x is null or y is null or x <> y)")
-            .select("band", (F.col("p") == F.col("q")).alias("same"), "left", "right"))
+            .select("bucket", "band", (F.col("p") == F.col("q")).alias("same"), "left", "right"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -297,41 +283,47 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     empty result.
     """
     prepare(documents.sparkSession, __name__)
+    scratch = Scratch(documents.sparkSession)
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    sketches = written(docs.mapInArrow(
+    sketches = scratch.written(docs.mapInArrow(
         _sketch, "doc_id long, words binary, n_shingles long, signature binary"), "sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = written(usable.groupBy("words").agg(F.min("doc_id").alias("first")), "classes")
-    firsts = written(usable.join(classes.select("words", F.col("first").alias("doc_id")),
-                                 ["words", "doc_id"], "left_semi")
-                     .select("doc_id", "signature").distinct(), "signatures")
+    classes = scratch.written(usable.groupBy("words").agg(F.min("doc_id").alias("first")), "classes")
+    firsts = scratch.written(
+        usable.join(classes.select("words", F.col("first").alias("doc_id")), ["words", "doc_id"], "left_semi")
+        .select("doc_id", "n_shingles", "signature").distinct(), "signatures")
+    # The result needs no signatures, so they go when the groups are known.
+    named = scratch.written(sketches.select("doc_id", "words", "n_shingles"), "named")
+    scratch.remove("sketches")
 
     width = 2 * BAND_ROWS
-    bucketed = firsts.select("doc_id", F.posexplode(F.array(*[
+    bucketed = firsts.select("doc_id", "n_shingles", F.posexplode(F.array(*[
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(BANDS)])).alias("band", "bucket"))
-    shared = bucketed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = written(bucketed.join(shared, "bucket"), "buckets")
+    shared = scratch.written(bucketed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared")
+    members = scratch.written(bucketed.join(sized(shared), "bucket", "left_semi"), "buckets")
     links = members.sparkSession.createDataFrame([], "a long, b long")
     joined = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
     for turn in range(PIVOT_TURNS):
-        pairs = _pivot_pairs(_rooted(members, "doc_id", joined), turn)
-        likely = written(_attach(pairs, firsts, "signature").mapInArrow(
-            _prune, "a long, b long, matches long"), "likely")
-        # One link settles a document: only its most similar pivot is confirmed.
-        links = links.union(_confirmed(docs, _best(likely)))
-        joined = connected_components(links)
+        pairs = scratch.written(_pivot_pairs(_rooted(members, "doc_id", joined), turn), "pairs")
+        likely = scratch.written(_attach(pairs, firsts, "signature").mapInArrow(_prune, "a long, b long"), "likely")
+        links = links.union(scratch.written(_attach(likely, docs, "text").mapInArrow(_confirm, "a long, b long"),
+                                            f"links-{turn}"))
+        joined = connected_components(links, scratch)
+    scratch.remove("pairs", "likely", "shared")
     placed = _rooted(members, "doc_id", joined)
-    piles = _open_piles(placed, firsts.withColumn("shingles", F.lit(None).cast("binary")))
-    close = written(piles.mapInArrow(_close_ids, "doc_id long").distinct(), "close")
-    piles = _open_piles(placed.join(close, "doc_id", "left_semi"),
-                        firsts.join(_shingles(docs, close), "doc_id"))
-    links = links.union(written(piles.mapInArrow(_link_piles, "a long, b long"), "confirmed"))
-    joined = connected_components(links)
+    piles = _open_piles(placed, firsts.withColumn("shingles", F.lit(None).cast("binary")), scratch)
+    close = scratch.written(piles.mapInArrow(_close_ids, "bucket long, doc_id long").distinct(), "close")
+    sets = scratch.written(docs.join(sized(close.select("doc_id").distinct()), "doc_id", "left_semi")
+                           .mapInArrow(_sets, "doc_id long, shingles binary"), "shingles")
+    piles = _open_piles(placed.join(close, ["bucket", "doc_id"], "left_semi"), firsts.join(sets, "doc_id"), scratch)
+    links = links.union(scratch.written(piles.mapInArrow(_link_piles, "a long, b long"), "links"))
+    joined = connected_components(links, scratch)
+    scratch.remove("signatures", "buckets", "piles", "close", "shingles")
     groups = (classes.join(joined, classes["first"] == joined["id"], "left")
               .select("words", F.coalesce("root", "first").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
-    return (sketches.select("doc_id", "words", "n_shingles").join(groups, "words", "left")
+    return (named.join(groups, "words", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -107,7 +107,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     so reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    docs = numbered(documents.select("doc_id", "source", size.alias("size")))
+    docs = numbered(written(documents.select("doc_id", "source", size.alias("size")), "sizes"))
     totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     sources = written(source_targets(totals, weights, share, most).withColumns({
         "source_id": F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())),
