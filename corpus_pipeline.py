@@ -20,55 +20,71 @@ from openbell.llm.queries import packed
 from openbell.sources.tables import table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document as one value, ``document``, beside a number of its own: no
+    column of the documents can clash with those of an operator."""
+    return numbered(docs.select(F.struct("*").alias("document")))
+
+
 def _by_row(rows: DataFrame) -> DataFrame:
-    """The texts of ``numbered`` documents with the row's number as id, so that
-    an operator judges rows with a repeated or null doc_id apart."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    """The texts of numbered documents with the row's number as id, so that an
+    operator judges rows with a repeated or null doc_id apart."""
+    return rows.select(F.col(ROW).alias("doc_id"), "document.text")
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``numbered`` documents without the rows whose numbers are the ids in
-    ``rejected``."""
+    """Numbered documents without the rows whose numbers are the ids in ``rejected``."""
     ids = sized(written(rejected.select(F.col("doc_id").alias(ROW)).distinct(), "rejected"))
-    return rows.join(ids, ROW, "left_anti").drop(ROW)
+    return rows.join(ids, ROW, "left_anti").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without an identifiable language; those that mix several
-    stay.  Where no document has a label to learn from, all with letters stay."""
+    stay.  Where no document has a label to learn from, all with letters stay.
+    A null or empty text has no language.  Repeated rows are judged alike, and an
+    empty table stays empty."""
     model = fit_languages(docs.where(F.col("lang") != UNKNOWN))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = numbered(docs)
+    rows = _numbered(docs)
     return _without(rows, identify_languages(_by_row(rows), model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take long lines that many documents share out of all but one."""
-    return (drop_repeated_lines(docs, index_lines(docs)).withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    """Take long lines that many documents share out of all but one.
+
+    Every document stays, with ``n_chars`` for its new text; a null text becomes
+    an empty one.  Rows that repeat a doc_id count as one document.  An empty
+    table stays empty."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    kept = drop_repeated_lines(rows, index_lines(rows))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates, that with the smallest
-    doc_id."""
-    rows = numbered(docs)
+    doc_id; a null doc_id comes last.  Of rows that are repeated one stays.  Texts
+    without words are in no group and stay, and an empty table stays empty."""
+    rows = _numbered(docs)
     groups = written(near_duplicates(_by_row(rows)).select("doc_id", "component_id"), "groups")
-    named = groups.join(rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("name")), "doc_id")
+    named = groups.join(rows.select(F.col(ROW).alias("doc_id"), F.col("document.doc_id").alias("name")), "doc_id")
     first = named.groupBy("component_id").agg(
         F.min(F.struct(F.col("name").isNull(), "name", "doc_id")).alias("first"))
     return _without(rows, groups.join(first.select("first.doc_id"), "doc_id", "left_anti"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.  Texts that are null or
+    empty hold none; repeated rows are judged alike; an empty table stays empty."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    rows = numbered(docs)
+    rows = _numbered(docs)
     return _without(rows, find_benchmark_items(_by_row(rows), benchmark))
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training windows."""
+    """Tokenize the documents and pack them into training windows.  A null text
+    counts as empty; repeated rows are packed each; an empty table gives no piece."""
     return packed(docs)
 
 
