@@ -92,7 +92,12 @@ def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            most: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of a slice hold about ``most``
-    bytes; a longer single text gets a slice of its own."""
+    bytes; a longer single text gets a slice of its own.
+
+    A Python worker serves many tasks, so what the last one left unused goes
+    back to the system first."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column(column)).fill_null(0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False))
