@@ -89,11 +89,14 @@ def _classified(messages: DataFrame) -> DataFrame:
     known = (messages
              .withColumn("_kind", kind_map[F.lower(F.col("kind"))])
              .where(F.col("_kind").isNotNull())
-             # The parser ignores text after a value, but not inside an array.
+             # The parser ignores text after a value.  A body that is one value is also
+             # the only element of an array, and a field's value; other text is not both.
+             .withColumn("_a", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
              .withColumn("_v", F.when(
-                 F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull(),
-                 F.try_parse_json("body")))
-             .dropDuplicates(["msg_id"]))
+                 F.try_variant_get("_a", "$[1]", "variant").isNull()
+                 & F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit("}"))).isNotNull(),
+                 F.try_variant_get("_a", "$[0]", "variant")))
+             .drop("_a").dropDuplicates(["msg_id"]))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fields_ok = F.lit(True)
     for kind, fields in FIELDS.items():

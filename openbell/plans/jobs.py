@@ -24,6 +24,7 @@ from openbell.operators import signals as sg
 from openbell.operators import state as st
 from openbell.plans.store import Store
 from openbell.sources.tables import Tables
+from openbell.sources.text import read_text_bars
 
 
 def ingest_bars(bars: DataFrame, companies: DataFrame, holidays: DataFrame,
@@ -54,6 +55,14 @@ def run_price_ingest(spark: SparkSession, base_dir: str, store: Store,
     ingest_bars(bars, t.companies(), t.holidays(), store)
 
 
+def run_text_ingest(spark: SparkSession, base_dir: str, store: Store, csv_dir: str, json_dir: str) -> None:
+    """Ingest the bars of delivered text files, and set unreadable lines aside."""
+    t = Tables(spark, base_dir)
+    bars, unreadable = read_text_bars(spark, csv_dir, json_dir)
+    store.append("text_quarantine", unreadable.distinct())
+    ingest_bars(bars, t.companies(), t.holidays(), store)
+
+
 def adopt_tables(spark: SparkSession, base_dir: str, store: Store, landed_until,
                  model: str = fc.DEFAULT_MODEL) -> None:
     """Fill an empty store with the prices, predictions and ledgers of an earlier

@@ -58,6 +58,12 @@ RUN_ORDERS = T.StructType([
     T.StructField("holding_before", T.LongType()),
 ])
 
+# Lines of delivered text files that are not a bar.
+TEXT_QUARANTINE = T.StructType([
+    T.StructField("format", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 # What a daily run decided, from which its other rows follow.
 DAILY_RESULTS = T.StructType([
     T.StructField("model_name", T.StringType()),
@@ -109,6 +115,7 @@ FEATURES = T.StructType([
 TABLES = {
     "prices": (PRICE_TABLE, ["date", "company"], "date"),
     "bar_quarantine": (QUARANTINE_TABLE, ["bar_id"], "bar_id"),
+    "text_quarantine": (TEXT_QUARANTINE, ["format", "line"], None),
     "features": (FEATURES, ["as_of", "company"], "as_of"),
     "actions": (ACTIONS, ["model_name", "date", "company"], "date"),
     "order_outbox": (OUTBOX, ["order_key"], "as_of"),

@@ -54,6 +54,13 @@ def price_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _with_prices(spark, base_dir).read("prices").select("date", "company", "open")
 
 
+def text_bar_ingest(spark: SparkSession, base_dir: str, csv_dir: str, json_dir: str) -> DataFrame:
+    """The prices stored from bars delivered as CSV and JSON lines."""
+    store = new_store(spark)
+    jobs.run_text_ingest(spark, base_dir, store, csv_dir, json_dir)
+    return store.read("prices").select("date", "company", "open")
+
+
 def insert_new_prices(spark: SparkSession, base_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
     """The prices that the bars landed from ``cutoff`` on add to a stored table."""
     store = new_store(spark)

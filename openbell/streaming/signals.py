@@ -235,10 +235,10 @@ def start_order_stream(spark: SparkSession, action_dir: str, orders_path: str,
         batch = batch.persist()
         try:
             append_new_keys(batch.dropDuplicates(["kind", "date", "company"]), orders_path,
-                            ["kind", "date", "company"], ORDER_EVENTS)
+                            ["kind", "date", "company"], ORDER_EVENTS, range_col="date")
             outbox = order_outbox(batch.where(F.col("kind") == "order")).dropDuplicates(
                 ["order_key"])
-            append_new_keys(outbox, outbox_path, ["order_key"], OUTBOX)
+            append_new_keys(outbox, outbox_path, ["order_key"], OUTBOX, range_col="as_of")
         finally:
             batch.unpersist()
 
