@@ -5,11 +5,12 @@ Two models score the forty-price windows:
 * the exact stand-in: the mean of the forty opens, rounded half up to cents;
 * the recurrent network, whose weights live in the ``model_weights`` table.
 
-Model weights are tiny and fixed by the architecture (13,729 parameters per
-model); the complete models are collected once, checked against a size bound
-and shipped to executors as a broadcast variable.  Windows are scored in
-Arrow batches by a scalar Arrow UDF (one matrix product per step for the whole
-batch), never row by row.
+A model's weights are fixed by the architecture (13,729 parameters).  Where one
+model scores everything, it is shipped to executors as a broadcast variable.
+Where companies have models of their own, each company's windows meet the weights
+of its model in a shuffle, so there may be any number of models and no task holds
+more than one at a time.  Windows are scored in Arrow batches (one matrix product
+per step for the whole batch), never row by row.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ DEFAULT_MODEL = "lstm40_v1"
 STAND_IN = "mean40"
 # Rows scored per network pass inside an Arrow batch.
 _CHUNK = 512
-# Upper bound on the number of complete models shipped to every executor.
-MAX_BROADCAST_MODELS = 256
+# Over so many tasks the companies of one model are spread when they get its weights.
+MODEL_TASKS = 32
 
 
 def model_catalog(model_weights: DataFrame) -> DataFrame:
@@ -59,27 +60,62 @@ def model_catalog(model_weights: DataFrame) -> DataFrame:
     return per_model.select("model_name", "n_tensors", "n_params", complete.alias("complete"))
 
 
-def load_models(model_weights: DataFrame, names=None) -> dict:
-    """Weights of the complete models (optionally only ``names``), as
-    ``{model_name: {tensor: float64 array}}``.
-
-    The collected set is bounded: at most ``MAX_BROADCAST_MODELS`` models of
-    ``N_PARAMS`` parameters each.
-    """
+def complete_weights(model_weights: DataFrame) -> DataFrame:
+    """The tensors of the complete models."""
     complete = model_catalog(model_weights).where("complete").select("model_name")
-    rows = model_weights.join(complete, "model_name", "left_semi")
-    if names is not None:
-        rows = rows.where(F.col("model_name").isin(list(names)))
-    n_models = rows.select("model_name").distinct().count()
-    if n_models > MAX_BROADCAST_MODELS:
-        raise ValueError(f"{n_models} complete models exceed the broadcast bound "
-                         f"of {MAX_BROADCAST_MODELS}")
+    return model_weights.join(complete, "model_name", "left_semi").select("model_name", "tensor", "values")
+
+
+def load_models(model_weights: DataFrame, names: list[str]) -> dict:
+    """Weights of the named models that are complete, as
+    ``{model_name: {tensor: float64 array}}``, to be broadcast."""
     models: dict = {}
-    for r in rows.select("model_name", "tensor", "values").collect():
+    for r in complete_weights(model_weights.where(F.col("model_name").isin(names))).collect():
         models.setdefault(r["model_name"], {})[r["tensor"]] = r["values"]
+    if missing := set(names) - set(models):
+        raise ValueError(f"models missing or incomplete: {sorted(missing)}")
     return {name: as_arrays(t) for name, t in models.items()}
 
 
+def _forward_in_chunks(x: np.ndarray, model: dict) -> np.ndarray:
+    """Small chunks keep the per-step arrays in cache."""
+    return np.concatenate([forward(x[lo:lo + _CHUNK], model) for lo in range(0, len(x), _CHUNK)])
+
+
+def _score_company(windows: pa.Table, weights: pa.Table) -> pa.Table:
+    """Score one company's windows with the one model that came along."""
+    y = np.full(windows.num_rows, np.nan)
+    if windows.num_rows and weights.num_rows:
+        tensors = weights.column("tensors").combine_chunks().values
+        values = tensors.field("values")
+        model = as_arrays({name: values[k].values.to_numpy(zero_copy_only=False)
+                           for k, name in enumerate(tensors.field("tensor").to_pylist())})
+        x = windows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        y = _forward_in_chunks(x.reshape(windows.num_rows, -1), model)
+    return windows.append_column("y", pa.array(y, type=pa.float64()))
+
+
+def score_by_model(windows: DataFrame, assigned: DataFrame, model_weights: DataFrame) -> DataFrame:
+    """Add the network output ``y`` for each row, using the model in its
+    ``model_name`` column; NaN where that is incomplete.
+
+    ``assigned`` holds every ``company, model_name`` of the windows.  A company has
+    one window per trading day at most, which bounds what meets in a group.
+    """
+    ship_by_value(network, sys.modules[__name__])
+    packed = (complete_weights(model_weights).groupBy("model_name")
+              .agg(F.collect_list(F.struct("tensor", "values")).alias("tensors")))
+    task = F.pmod(F.xxhash64("company"), F.lit(MODEL_TASKS)).cast("int")
+    assigned = assigned.select("company", "model_name", task.alias("_task")).distinct()
+    copies = assigned.select("model_name", "_task").distinct().join(packed, "model_name")
+    weights = (assigned.join(copies, ["model_name", "_task"])
+               # New names: companies may have been read from the same prices as the windows.
+               .select(*[F.col(name).alias(name) for name in ("company", "model_name", "tensors")]))
+    key = ["company", "model_name"]
+    schema = T.StructType([*windows.schema.fields, T.StructField("y", T.DoubleType())])
+    return windows.groupBy(*key).cogroup(weights.groupBy(*key)).applyInArrow(_score_company, schema)
+
+
 def _network_udf(bc_models):
     """Scalar (iterator) Arrow UDF: (x, model_name) -> network output.
 
@@ -100,10 +136,7 @@ def _network_udf(bc_models):
                     if name not in models:
                         continue
                     rows = np.flatnonzero(labels == name)
-                    for lo in range(0, len(rows), _CHUNK):
-                        part = rows[lo:lo + _CHUNK]
-                        # Small chunks keep the per-step arrays in cache.
-                        y[part] = forward(x[part], models[name])
+                    y[rows] = _forward_in_chunks(x[rows], models[name])
             yield pa.array(y, type=pa.float64())
 
     return F.arrow_udf(score, T.DoubleType())
@@ -130,12 +163,14 @@ STATE_COLUMNS = ("residual_sum", "residual_count", "holding")
 
 
 def network_frame(windows: DataFrame, holidays: DataFrame, models: dict) -> DataFrame:
-    """Scored windows (needs ``model_name``; the run-day open and next stored
-    price are carried through when present) unscaled and dated the next
-    trading day."""
-    carried = [c for c in CARRIED + STATE_COLUMNS if c in windows.columns]
-    scored = score_windows(
-        windows.select("as_of", "company", "model_name", *carried, "x", "lo", "hi"), models)
+    """Windows scored with the loaded models (needs ``model_name``), as prices."""
+    return priced_frame(score_windows(windows, models), holidays)
+
+
+def priced_frame(scored: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Scored windows unscaled and dated the next trading day; the run-day open,
+    the next stored price and the company's state are carried through when present."""
+    carried = [c for c in CARRIED + STATE_COLUMNS if c in scored.columns]
     priced = scored.select(
         "as_of", "company", "model_name", *carried,
         unscale(F.col("y"), F.col("lo"), F.col("hi")).alias("raw_forecast"))
@@ -149,8 +184,6 @@ def lstm_frame(prices: DataFrame, holidays: DataFrame, model_weights: DataFrame,
     """Every full window scored with one model, carrying run-day open and
     next stored price."""
     models = load_models(model_weights, [model])
-    if model not in models:
-        raise ValueError(f"model {model!r} is missing or incomplete")
     windows = scaled_frame(prices).withColumn("model_name", F.lit(model))
     return network_frame(windows, holidays, models)
 
@@ -164,22 +197,29 @@ def lstm_forecast(prices: DataFrame, holidays: DataFrame, model_weights: DataFra
 
 
 def forecast_by_model(prices: DataFrame, holidays: DataFrame, model_weights: DataFrame,
-                      model_routes: DataFrame, default: str = DEFAULT_MODEL) -> DataFrame:
+                      model_routes: DataFrame, default: str = DEFAULT_MODEL,
+                      companies: DataFrame | None = None) -> DataFrame:
     """Every window scored with the model routed to its company, else the
     default model; one pass over all companies."""
-    return routed_frame(prices, holidays, model_weights, model_routes, default).select(
+    return routed_frame(prices, holidays, model_weights, model_routes, default, companies).select(
         "as_of", "date", "company", "model_name", "raw_forecast", "model_predicted")
 
 
 def routed_frame(prices: DataFrame, holidays: DataFrame, model_weights: DataFrame,
-                 model_routes: DataFrame, default: str = DEFAULT_MODEL) -> DataFrame:
+                 model_routes: DataFrame, default: str = DEFAULT_MODEL,
+                 companies: DataFrame | None = None) -> DataFrame:
     """Every full window scored with its company's routed model (the default
-    otherwise), carrying run-day open and next stored price."""
+    otherwise), carrying run-day open and next stored price.  ``companies`` lists
+    the companies that can have prices (``company``); without it they are read
+    from the prices."""
     routes = model_routes.select("company", F.col("model_name").alias("_routed"))
-    windows = (scaled_frame(prices).join(routes, "company", "left")
-               .withColumn("model_name", F.coalesce("_routed", F.lit(default)))
-               .drop("_routed"))
-    return network_frame(windows, holidays, load_models(model_weights))
+
+    def routed(rows: DataFrame) -> DataFrame:
+        return (rows.join(routes, "company", "left")
+                .withColumn("model_name", F.coalesce("_routed", F.lit(default))).drop("_routed"))
+
+    names = (prices if companies is None else companies).select("company").distinct()
+    return priced_frame(score_by_model(routed(scaled_frame(prices)), routed(names), model_weights), holidays)
 
 
 def mean_frame(prices: DataFrame, holidays: DataFrame, n: int = WINDOW) -> DataFrame:
@@ -198,13 +238,12 @@ def mean_model_forecast(prices: DataFrame, holidays: DataFrame, n: int = WINDOW)
     return mean_frame(prices, holidays, n).select("as_of", "date", "company", "model_predicted")
 
 
-def scored_by_every_model(prices: DataFrame, holidays: DataFrame,
-                          model_weights: DataFrame) -> DataFrame:
-    """Every window scored with every complete model, carrying the next
-    stored price.  The fan-out is a generator over the (bounded) list of
-    loaded models, not a join."""
-    models = load_models(model_weights)
-    names = sorted(models)
-    windows = scaled_frame(prices).withColumn(
-        "model_name", F.explode(F.array(*[F.lit(m) for m in names])))
-    return network_frame(windows, holidays, models)
+def scored_by_every_model(prices: DataFrame, holidays: DataFrame, model_weights: DataFrame,
+                          companies: DataFrame | None = None) -> DataFrame:
+    """Every window scored with every complete model, carrying the next stored
+    price.  The fan-out is a generator over the list of model names, not a join."""
+    complete = model_catalog(model_weights).where("complete").select("model_name")
+    each = F.explode(F.array(*[F.lit(row[0]) for row in complete.collect()]).cast("array<string>"))
+    names = (prices if companies is None else companies).select("company").distinct()
+    return priced_frame(score_by_model(scaled_frame(prices).withColumn("model_name", each),
+                                       names.withColumn("model_name", each), model_weights), holidays)

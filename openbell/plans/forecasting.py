@@ -28,11 +28,15 @@ def lstm_forecast(spark: SparkSession, base_dir: str, model: str = fc.DEFAULT_MO
     return fc.lstm_forecast(stored_prices(t), t.holidays(), t.model_weights(), model)
 
 
+def _names(t: Tables) -> DataFrame:
+    return t.companies().select(F.col("short_name").alias("company"))
+
+
 def forecast_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every window scored with its company's routed model (default otherwise)."""
     t = Tables(spark, base_dir)
     return fc.forecast_by_model(stored_prices(t), t.holidays(), t.model_weights(),
-                                t.model_routes())
+                                t.model_routes(), companies=_names(t))
 
 
 def mean_model_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +123,7 @@ def forecast_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_error_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each complete model's mean absolute error per company."""
     t = Tables(spark, base_dir)
-    scored = fc.scored_by_every_model(stored_prices(t), t.holidays(), t.model_weights())
+    scored = fc.scored_by_every_model(stored_prices(t), t.holidays(), t.model_weights(), _names(t))
     err = F.when(F.col("next_date") == F.col("date"),
                  F.abs(F.col("next_open") - F.col("model_predicted")).cast(MONEY))
     return (scored.withColumn("_err", err)
@@ -133,7 +137,7 @@ def signal_backfill_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bias-boosted forecasts and actions for every window, each company
     scored with its routed model (the default network otherwise)."""
     t = Tables(spark, base_dir)
-    frame = fc.routed_frame(stored_prices(t), t.holidays(), t.model_weights(), t.model_routes())
+    frame = fc.routed_frame(stored_prices(t), t.holidays(), t.model_weights(), t.model_routes(), companies=_names(t))
     return sg.signals_from_frame(frame).select(
         "date", "company", "as_of", "model_name", "model_predicted", "boosted_prediction",
         "action")

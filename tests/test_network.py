@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
 import os
@@ -124,3 +125,29 @@ def test_routed_signals_match_routed_forecasts(spark, data_root):
         s = signals[key]
         assert (s.model_name, s.as_of) == (f.model_name, f.as_of)
         assert abs(s.model_predicted - f.model_predicted) <= Decimal("0.01")
+
+
+def test_any_number_of_models(spark, data_root):
+    """Each company gets a model of its own: the stored one, scaled by its number."""
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=k) for k in range(41)]
+    companies = [f"C{k}" for k in range(300)]
+    prices = spark.createDataFrame(
+        [(day, company, float(10 + (k * j) % 7)) for j, company in enumerate(companies) for k, day in enumerate(days)],
+        "date date, company string, open double").withColumn("open", F.col("open").cast("decimal(15,2)"))
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    base = t.model_weights().where(F.col("model_name") == fc.DEFAULT_MODEL)
+    last = F.col("tensor").isin("dense2_kernel", "dense2_bias")
+    number = F.explode(F.sequence(F.lit(1), F.lit(299)))
+    weights = base.withColumn("k", number).select(
+        F.concat(F.lit("m"), "k").alias("model_name"), "tensor", "shape",
+        F.when(last, F.transform("values", lambda v: (v * F.col("k")).cast("float"))).otherwise(F.col("values")).alias("values"))
+    routes = spark.createDataFrame([(f"C{k}", f"m{k}") for k in range(1, 300)], "company string, model_name string")
+    got = fc.forecast_by_model(prices, t.holidays(), weights.unionByName(base), routes).collect()
+    one = {(r.company, r.as_of): r.raw_forecast for r in fc.lstm_forecast(prices, t.holidays(), base).collect()}
+    assert len(got) == len(one) == 600
+    for r in got:
+        k, opens = int(r.company[1:]), [10 + (i * int(r.company[1:])) % 7 for i in range(41)]
+        window = opens[:40] if r.as_of == days[39] else opens[1:]
+        lo, span = min(window), (max(window) - min(window)) or 1
+        assert r.model_name == (f"m{k}" if k else fc.DEFAULT_MODEL)
+        assert abs(r.raw_forecast - ((one[r.company, r.as_of] - lo) / span * max(k, 1) * span + lo)) < 1e-2
