@@ -3,6 +3,7 @@ slices of Arrow batches, and per-task word tables."""
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
@@ -89,15 +90,21 @@ def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def _return_free_memory() -> None:
+    """Give back what the allocator keeps for later, where it can do so."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str,
            most: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of a slice hold about ``most``
     bytes; a longer single text gets a slice of its own.
 
-    A Python worker serves many tasks, so what the last one left unused goes
-    back to the system first."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    A Python worker serves many tasks, so memory that is free before and after
+    one goes back to the system."""
+    _return_free_memory()
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column(column)).fill_null(0)
         ends = np.cumsum(sizes.to_numpy(zero_copy_only=False))
@@ -107,6 +114,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    _return_free_memory()
 
 
 class WordRows(dict):
