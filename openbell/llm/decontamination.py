@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from openbell.llm.batches import prepare, slices
 
 ERROR_RATE = 0.06               # edits allowed for each character of an item
-LEAST_CHARS = 24                # shorter items say nothing about where a text is from
+LEAST_CHARS = 24                # shorter items must be there exactly, as whole words
 ITEMS_BYTES = 8 << 20           # item texts searched in one pass over the documents
 
 
@@ -25,9 +25,14 @@ def normalized(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def budget_of(item: str) -> int:
+    """The edits with which an item still counts as found."""
+    return int(len(item) * ERROR_RATE) if len(item) >= LEAST_CHARS else 0
+
+
 def pieces_of(item: str) -> list[tuple[int, str]]:
     """Places and texts of the error budget plus one equal pieces of an item."""
-    count = int(len(item) * ERROR_RATE) + 1
+    count = budget_of(item) + 1
     cuts = [len(item) * k // count for k in range(count + 1)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
@@ -62,7 +67,7 @@ def _items(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     for block in range(blocks):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = sorted({(row.item_id, normalized(row.text)) for row in own.collect()}, key=repr)
-        yield [(item_id, text) for item_id, text in items if len(text) >= LEAST_CHARS]
+        yield [(item_id, text) for item_id, text in items if text]
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -71,13 +76,15 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id, item_id, distance,
-    end``: the fewest edits and where that match ends in the normalized text.
-    Null texts hold nothing; items of fewer than ``LEAST_CHARS`` characters
-    are not searched; rows that repeat a document give repeated matches.
+    end, item_chars``: the fewest edits, where that match ends in the normalized
+    text, and the item's length there.  Items of fewer than ``LEAST_CHARS``
+    characters are found only exactly and as whole words, and say little about
+    where a text is from.  Null and empty texts and items match nothing; rows that
+    repeat a document give repeated matches.
     """
     prepare(documents.sparkSession, __name__)
     docs = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = documents.sparkSession.createDataFrame([], schema := "doc_id long, item_id long, distance int, end int")
+    found = documents.sparkSession.createDataFrame([], schema := "doc_id long, item_id long, distance int, end int, item_chars int")
     for items in _items(benchmark):
         if items:
             found = found.union(docs.mapInArrow(_search(docs, items), schema))
@@ -109,17 +116,21 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]):
                 for number, likely in starts.items():
                     match = _verified(items[number][1], text, sorted(likely))
                     if match:
-                        rows.append((doc_id, items[number][0], *match))
+                        rows.append((doc_id, items[number][0], *match, len(items[number][1])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(
-                    (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["doc_id", "item_id", "distance", "end"])
+                    (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
+                ["doc_id", "item_id", "distance", "end", "item_chars"])
 
     return search
 
 
 def _verified(item: str, text: str, starts: list[int]) -> tuple[int, int] | None:
     """The best match near any of the places where a piece puts the item."""
-    budget, best, checked = int(len(item) * ERROR_RATE), None, -1
+    if len(item) < LEAST_CHARS:
+        return next(((0, start + len(item)) for start in starts if not (
+            text[start - 1:start].isalnum() or text[start + len(item):start + len(item) + 1].isalnum())), None)
+    budget, best, checked = budget_of(item), None, -1
     for start in starts:
         if text.startswith(item, max(start, 0)):
             return 0, max(start, 0) + len(item)

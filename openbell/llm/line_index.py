@@ -44,6 +44,17 @@ class CuckooFilter:
     def __init__(self, keys: int = 0):
         self.tables = [self._table(keys)]
 
+    @classmethod
+    def of(cls, keys: np.ndarray) -> CuckooFilter:
+        """A filter of one table that holds all ``keys``."""
+        size = len(keys)
+        while True:
+            own = cls(size)
+            own.add(keys)
+            if len(own.tables) == 1:
+                return own
+            size = 2 * size + 1
+
     @staticmethod
     def _table(keys: int) -> np.ndarray:
         return np.zeros((1 << max(4, (int(keys / SLOTS / 0.8)).bit_length()), SLOTS), np.uint16)
@@ -130,20 +141,31 @@ def _shard():
     return F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int").alias("shard")
 
 
+FILTERS = "shard int, filter binary, tables int"
+
+
 def _filled(changes: DataFrame, filters: DataFrame) -> DataFrame:
-    """Apply ``shard, key, enters`` to the shards' filters."""
+    """Apply ``shard, key, enters`` to the shards' filters; a shard without one
+    gets a new filter of one table."""
     def apply(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
         shard = int((old if len(old) else new)["shard"].iloc[0])
-        own = CuckooFilter(len(new))
+        enters = new["enters"].astype(bool)
+        entering = _numbers(new["key"][enters].tolist())
         if len(old):
+            own = CuckooFilter()
             own.tables = pickle.loads(old["filter"].iloc[0])
-        if len(new):
-            own.remove(_numbers(new["key"][~new["enters"]].tolist()))
-            own.add(_numbers(new["key"][new["enters"]].tolist()))
-        return pd.DataFrame({"shard": [shard], "filter": [pickle.dumps(own.tables)]})
+            own.remove(_numbers(new["key"][~enters].tolist()))
+            own.add(entering)
+        else:
+            own = CuckooFilter.of(entering)
+        return pd.DataFrame({"shard": [shard], "filter": [pickle.dumps(own.tables)], "tables": [len(own.tables)]})
+
+    return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(apply, FILTERS)
+
 
-    return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(
-        apply, "shard int, filter binary")
+def _often(counts: DataFrame, min_docs: int) -> DataFrame:
+    """The keys that belong into the filters, as changes to empty ones."""
+    return counts.where(F.col("docs") >= min_docs).select(_shard(), "key", F.lit(True).alias("enters"))
 
 
 def index_lines(documents: DataFrame, min_docs: int = 5, min_chars: int = 40) -> LineIndex:
@@ -155,9 +177,8 @@ def index_lines(documents: DataFrame, min_docs: int = 5, min_chars: int = 40) ->
     prepare(documents.sparkSession, __name__)
     held = written(_held(documents, min_chars), "held-lines")
     counts = written(_counted(held), "line-counts")
-    none = counts.sparkSession.createDataFrame([], "shard int, filter binary")
-    often = counts.where(F.col("docs") >= min_docs).select(_shard(), "key", F.lit(True).alias("enters"))
-    return LineIndex(held, counts, written(_filled(often, none), "line-filters"), min_docs, min_chars)
+    none = counts.sparkSession.createDataFrame([], FILTERS)
+    return LineIndex(held, counts, written(_filled(_often(counts, min_docs), none), "line-filters"), min_docs, min_chars)
 
 
 def _changed(index: LineIndex, held: DataFrame, touched: DataFrame) -> LineIndex:
@@ -169,8 +190,13 @@ def _changed(index: LineIndex, held: DataFrame, touched: DataFrame) -> LineIndex
     now = fresh.select("key", (F.col("docs") >= index.min_docs).alias("now"))
     changes = (touched.join(was, "key", "left").join(now, "key", "left").na.fill(False)
                .where("was <> now").select(_shard(), "key", F.col("now").alias("enters")))
-    return index._replace(held=held, counts=counts,
-                          filters=written(_filled(changes, index.filters), "line-filters"))
+    filters = written(_filled(changes, index.filters), "line-filters")
+    # A key may look like another's in a second table, so removals are safe only in
+    # filters of one: those that have grown are built again from the exact counts.
+    grown = F.broadcast(filters.where("tables > 1").select("shard"))  # at most SHARDS rows
+    built = _filled(_often(counts, index.min_docs).join(grown, "shard"), filters.where("false"))
+    filters = written(filters.where("tables = 1").unionByName(built), "line-filters")
+    return index._replace(held=held, counts=counts, filters=filters)
 
 
 def add_documents(index: LineIndex, documents: DataFrame) -> LineIndex:
