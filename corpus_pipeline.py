@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openbell.llm.batches import ROW, numbered, sized, written
-from openbell.llm.decontamination import find_benchmark_items
+from openbell.llm.decontamination import LEAST_CHARS, find_benchmark_items
 from openbell.llm.language_mixture import UNKNOWN, fit_languages, identify_languages
 from openbell.llm.line_index import drop_repeated_lines, index_lines
 from openbell.llm.near_duplicates import near_duplicates
@@ -75,11 +75,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark.  Texts that are null or
-    empty hold none; repeated rows are judged alike; an empty table stays empty."""
+    """Drop documents that hold an item of the benchmark.  Items of
+    fewer than ``LEAST_CHARS`` characters, which a clean text may hold by chance, do
+    not count.  Texts that are null or empty hold none; repeated rows are judged
+    alike; an empty table stays empty."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     rows = _numbered(docs)
-    return _without(rows, find_benchmark_items(_by_row(rows), benchmark))
+    return _without(rows, find_benchmark_items(_by_row(rows), benchmark).where(F.col("item_chars") >= LEAST_CHARS))
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
