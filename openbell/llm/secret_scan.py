@@ -10,15 +10,17 @@ Rules without such trigrams are searched for in every document.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm.batches import BROADCAST_ROWS, written
+from openbell.llm.batches import sized, written
 
 ALTERNATIVES = 16               # beyond these, an expression's part counts as unknown text
+SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 
 
 class SecretRule(NamedTuple):
@@ -97,27 +99,41 @@ def candidates(documents: DataFrame, rules: list[SecretRule]) -> DataFrame:
             .where("n = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sums of an array up to each of its places.
+
+    Each turn adds the sum that lies 1, 2, 4, ... places before, so the work
+    grows with n log n.
+    """
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int")),
+                        lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(
+        sums, lambda x, place: x + F.coalesce(F.get(sums, place - step), F.lit(0))))
+
+
 def _spans(rule: SecretRule, order: int) -> Column:
     """All matches as ``(start, order, kind, end)``, leftmost first and without
-    overlap.  Starts follow from the lengths of matches and of what lies
-    between them."""
+    overlap.  A match ends where the lengths of all matches so far and of what
+    lies before them add up to."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
-    parts = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("checked"))
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+    sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
+    checked = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length) if rule.group else None
+    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        kept = F.when(part["checked"] >= rule.least, F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(kept, state["spans"]).alias("spans"))
+    def placed(sizes: Column) -> Column:
+        steps = F.zip_with(sizes, F.slice(gaps, F.lit(1), F.size(sizes)), lambda size, gap: size + gap)
+        ends = _once(steps, running_sums)
+        parts = F.arrays_zip(ends.alias("end"), sizes.alias("size"), (sizes if checked is None else checked).alias("checked"))
+        return F.transform(F.filter(parts, lambda p: p["checked"] >= rule.least), lambda p: F.struct(
+            (p["end"] - p["size"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
+            p["end"].alias("end")))
 
-    first = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.col("text").rlike(rule.pattern), F.aggregate(parts, first, step, lambda s: s["spans"])).otherwise(empty)
+    return F.when(text.rlike(rule.pattern), _once(sizes, placed)).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -130,16 +146,12 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = BASE_RULE
     """
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
-    kinds = F.array(*[F.lit(rule.kind) for rule in indexed])
+    kinds = F.array()
     if indexed:
-        found = written(candidates(docs, indexed), "secret-candidates")
-        if found.count() <= BROADCAST_ROWS:
-            found = F.broadcast(found.withColumnRenamed("doc_id", "_id"))
-            docs = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            kinds = F.col("kinds")
-        # Too many candidates to send to every task: searching each text costs
-        # less than moving the texts to a join, and finds the same.
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
+        found = sized(written(candidates(docs, indexed), "secret-candidates").withColumnRenamed("doc_id", "_id"))
+        docs = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        kinds = F.col("kinds")
+    none = F.array().cast(SPANS)
     spans = [F.when(F.array_contains(kinds, rule.kind), _spans(rule, k)).otherwise(none)
              if rule in indexed else _spans(rule, k) for k, rule in enumerate(rules)]
     return docs.select("doc_id", F.array_sort(reduce(F.concat, spans)).alias("spans"))
