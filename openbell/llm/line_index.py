@@ -21,12 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openbell.llm.batches import prepare, sized, slices, written
+from openbell.llm.batches import BROADCAST_ROWS, prepare, slices, written
 
 SPACE = b" \t\n\x0b\x0c\r"
 SHARDS = 64
 SLOTS = 4                       # fingerprints a bucket holds
-FILTER_BYTES = 256 << 20        # filters beyond this are not sent to the tasks
+FILTER_BYTES = 256 << 20        # filters that a task gets at a time
 
 
 class LineIndex(NamedTuple):
@@ -215,29 +215,47 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     return _changed(index, written(index.held.join(ids, "doc_id", "left_anti"), "held-lines"), gone)
 
 
+def _groups(sizes: list[tuple[int, int]]) -> list[list[int]]:
+    """Shards, given with their filters' bytes, in groups of FILTER_BYTES at most;
+    a larger filter has a group of its own."""
+    groups, room = [], 0
+    for shard, size in sorted(sizes):
+        if size > room or not groups:
+            groups.append([])
+            room = FILTER_BYTES
+        groups[-1].append(shard)
+        room -= size
+    return groups
+
+
+def _passing(index: LineIndex, shards: list[int]) -> DataFrame:
+    """``key, doc_id``: the held lines of some shards that pass their filters."""
+    own = index.filters.where(F.col("shard").isin(shards)).collect()
+    shared = index.held.sparkSession.sparkContext.broadcast({row.shard: bytes(row.filter) for row in own})
+
+    def passing(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = {}
+        for shard, tables in shared.value.items():
+            filters[shard] = CuckooFilter()
+            filters[shard].tables = pickle.loads(tables)
+        for part in parts:
+            shards = part.column("shard").to_numpy()
+            keys, keep = _numbers(part.column("key").to_pylist()), np.zeros(part.num_rows, bool)
+            for shard in np.unique(shards):
+                own = np.flatnonzero(shards == shard)
+                keep[own] = filters[shard].contains(keys[own])
+            yield part.select(["key", "doc_id"]).filter(pa.array(keep))
+
+    return (index.held.select("key", "doc_id", _shard()).where(F.col("shard").isin(shards))
+            .mapInArrow(passing, "key binary, doc_id long"))
+
+
 def _droppable(index: LineIndex) -> DataFrame:
     """``doc_id, keys``: the lines that each document loses."""
-    size = index.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-    lines = index.held
-    if size <= FILTER_BYTES:
-        shared = lines.sparkSession.sparkContext.broadcast(
-            {row.shard: bytes(row.filter) for row in index.filters.toLocalIterator()})
-
-        def passing(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {}
-            for shard, tables in shared.value.items():
-                filters[shard] = CuckooFilter()
-                filters[shard].tables = pickle.loads(tables)
-            for part in parts:
-                shards = part.column("shard").to_numpy()
-                keys, keep = _numbers(part.column("key").to_pylist()), np.zeros(part.num_rows, bool)
-                for shard in np.unique(shards) if filters else ():
-                    if shard in filters:
-                        own = np.flatnonzero(shards == shard)
-                        keep[own] = filters[shard].contains(keys[own])
-                yield part.select(["key", "doc_id"]).filter(pa.array(keep))
-
-        lines = lines.select("key", "doc_id", _shard()).mapInArrow(passing, "key binary, doc_id long")
+    sizes = index.filters.select("shard", F.length("filter")).collect()  # at most SHARDS rows
+    lines = index.held.select("key", "doc_id").where("false")
+    for shards in _groups([tuple(row) for row in sizes]):
+        lines = lines.unionByName(_passing(index, shards))
     often = index.counts.where(F.col("docs") >= index.min_docs)
     return (lines.join(often, "key").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
@@ -255,9 +273,11 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     prepare(documents.sparkSession, __name__)
     min_chars = index.min_chars
     dropped = written(_droppable(index), "dropped-lines")
+    lost = dropped.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys"))
+    if (lost.agg(F.sum(F.size("_keys") + 1)).first()[0] or 0) <= BROADCAST_ROWS:
+        lost = F.broadcast(lost)
     joined = documents.join(
-        sized(dropped.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_keys")), 200_000),
-        F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+        lost, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def rewrite(texts: pd.Series, keys: pd.Series) -> pd.DataFrame:
