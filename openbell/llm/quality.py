@@ -1,6 +1,7 @@
 """Document quality by supervised subword embeddings.
 
-Words and their character n-grams are hashed to learned vectors; a document
+Words, their character n-grams and pairs of neighbouring words are hashed to
+learned vectors; a document
 is the average of its vectors, and a softmax layer turns it into the
 probability of the good label.  Training is stochastic gradient descent in
 NumPy over a bounded sample; scoring runs over every whole text.
@@ -21,7 +22,7 @@ from openbell.llm.batches import WordRows, prepare, slices
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)               # lengths of character n-grams, in bytes
 DIMENSIONS = 12
-EPOCHS, LEARNING_RATE = 6, 0.5
+EPOCHS, LEARNING_RATE = 8, 0.5
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,27 +54,30 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         owners.append(owner[at])
     order = np.argsort(np.concatenate(owners), kind="stable")
     mixed = np.concatenate(hashes)[order]
-    return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1, \
+    return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(BUCKETS)).astype(np.int64), \
         np.bincount(np.concatenate(owners), minlength=len(words))
 
 
-def _repeats(numbers: np.ndarray) -> int:
-    """How often a word follows itself; bucket 0 is this word pair's feature."""
-    return int((numbers[1:] == numbers[:-1]).sum())
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hashed features of neighbouring words, from the words' own features."""
+    words = words.astype(np.uint64)
+    mixed = (words[:-1] * _PRIME ^ words[1:]) * _PRIME
+    return ((mixed ^ mixed >> np.uint64(32)) % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def _examples(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(parts, "text"):
         found = []
         for text in part.column("text").to_pylist():
-            words, counts = np.unique(np.array((text or b"").split(), object), return_counts=True)
+            words, places, counts = np.unique(
+                np.array((text or b"").split(), object), return_inverse=True, return_counts=True)
             if not len(words):
                 found.append((np.zeros(0, np.int64), np.zeros(0)))
                 continue
             features, sizes = _features(list(words))
             weights = np.bincount(features, np.repeat(counts, sizes), BUCKETS)
-            split = np.array(text.split(), object)
-            weights[0] = _repeats(split) * sizes.mean()
+            pairs = _pairs(features[np.cumsum(sizes) - sizes][places])
+            weights += np.bincount(pairs, minlength=BUCKETS) * (weights.sum() / len(places))
             used = np.flatnonzero(weights)
             found.append((used, weights[used] / weights.sum()))
         yield pa.RecordBatch.from_arrays([
@@ -82,7 +86,7 @@ def _examples(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["label", "features", "weights"])
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, most: int = 2000, seed: int = 7) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, most: int = 4000, seed: int = 7) -> QualityModel:
     """Train on about ``most`` labelled documents, half of each label where
     there are enough, chosen by a hash of doc_id.
 
@@ -142,9 +146,10 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
         def describe(words: list[bytes]) -> np.ndarray:
             if not words:
-                return np.zeros((0, 2), np.float32)
+                return np.zeros((0, 3), np.float32)
             features, sizes = _features(words)
-            return np.stack([np.add.reduceat(gains[features], np.cumsum(sizes) - sizes), sizes], 1)
+            starts = np.cumsum(sizes) - sizes
+            return np.stack([np.add.reduceat(gains[features], starts), sizes, features[starts]], 1).astype(np.float32)
 
         words = WordRows(describe)
         for part in slices(parts, "text"):
@@ -152,9 +157,10 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
             odds = np.full(len(numbers), bias)
             for k, own in enumerate(numbers):
                 if len(own):
-                    total, count = rows[own].sum(axis=0, dtype=np.float64)
-                    again = _repeats(own) * count / len(own)
-                    odds[k] += (total + again * gains[0]) / (count + again)
+                    known = rows[own]
+                    total, count = known[:, :2].sum(axis=0, dtype=np.float64)
+                    pairs, each = gains[_pairs(known[:, 2])], count / len(own)
+                    odds[k] += (total + each * pairs.sum(dtype=np.float64)) / (count + each * len(pairs))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(1 / (1 + np.exp(-odds)))], ["doc_id", "score"])
 
