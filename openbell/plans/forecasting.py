@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from openbell.functions.money import MONEY
 from openbell.operators import forecast as fc
+from openbell.operators import hindsight
 from openbell.operators import residuals as rs
 from openbell.operators import signals as sg
+from openbell.operators.ingest import price_winners
 from openbell.plans.ingest import stored_prices
 from openbell.sources.tables import Tables
 
@@ -110,6 +112,13 @@ def signal_backfill(spark: SparkSession, base_dir: str,
         "date", "company", "as_of", "model_predicted", "boosted_prediction", "action")
 
 
+def point_in_time_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The signals each past run would have given with the prices known to it,
+    beside those of the whole history."""
+    t = Tables(spark, base_dir)
+    return hindsight.point_in_time_signals(price_winners(t.bars(), t.companies(), t.holidays()), t.holidays())
+
+
 def daily_signal_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buys, sells and companies per forecast day."""
     return sg.daily_signal_counts(signals_frame(Tables(spark, base_dir)))

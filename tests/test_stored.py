@@ -210,6 +210,54 @@ def test_strategy_backtest(spark, base):
     assert got == want
 
 
+def mean_signals(own, closed):
+    """``as_of -> (forecast, boosted, action)`` of a company's opens in date order."""
+    forecasts, out = {}, {}
+    for k, (day, value) in enumerate(own):
+        if k < 39:
+            continue
+        forecast = plain.cents(sum(v for _, v in own[k - 39:k + 1]) / 40)
+        errors = [v - forecasts[d] for d, v in own[:k + 1] if d in forecasts]
+        boosted = forecast - (sum(errors) / len(errors) if errors else Decimal(0))
+        forecasts[plain.next_trading_day(day, closed)] = forecast
+        out[day] = (forecast, boosted, "buy" if boosted > value else "sell")
+    return out
+
+
+def test_signals_with_the_prices_known_to_each_run(spark, base):
+    prices, closed = plain.ingested(base), plain.closed_days(base)
+    arrived = defaultdict(dict)
+    for (day, company), (value, landed) in prices.items():
+        arrived[company][day] = (value, landed)
+    got = defaultdict(dict)
+    for row in forecasting.point_in_time_signals(spark, base).collect():
+        assert row.date == plain.next_trading_day(row.as_of, closed)
+        got[row.company][row.as_of] = row
+    late = 0
+    for company, own in arrived.items():
+        hindsight = mean_signals(sorted((day, value) for day, (value, _) in own.items()), closed)
+        assert {day: row.hindsight_action for day, row in got[company].items()} == {
+            day: action for day, (_, _, action) in hindsight.items()}
+        forecasts = {}
+        for run in sorted(own):
+            noon = dt.datetime.combine(run + dt.timedelta(days=1), dt.time(12), plain.UTC)
+            known = sorted((day, value) for day, (value, landed) in own.items() if day <= run and landed < noon)
+            want = (None, None, None)
+            if len(known) >= 40 and known[-1][0] == run:
+                forecast = plain.cents(sum(value for _, value in known[-40:]) / 40)
+                errors = [value - forecasts[day] for day, value in known if day in forecasts]
+                boosted = forecast - (sum(errors) / len(errors) if errors else Decimal(0))
+                forecasts[plain.next_trading_day(run, closed)] = forecast
+                want = (forecast, plain.cents(boosted), "buy" if boosted > known[-1][1] else "sell")
+            if run in hindsight:
+                row = got[company][run]
+                assert (row.model_predicted, row.boosted_prediction, row.action) == want
+                late += want[0] != hindsight[run][0]
+            else:
+                assert want[0] is None
+    assert late
+
+
 def test_store_audit(spark, base):
     names, closed = {row["short_name"] for row in plain.rows(base, "companies")}, plain.closed_days(base)
     prices = {(row["date"], row["company"]): row["open"] for row in plain.rows(base, "stored_prices")}
