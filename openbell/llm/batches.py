@@ -23,6 +23,10 @@ BROADCAST_ROWS = 1_000_000
 # Whole documents are long, so an Arrow batch holds fewer rows than usual.
 BATCH_ROWS = 1000
 
+# A task works on about this many bytes of text at once.  Its lists and tables of
+# words take many times that, in every worker of an executor.
+SLICE_BYTES = 1 << 20
+
 
 def prepare(spark: SparkSession, name: str) -> None:
     """Ready a session for the Python tasks of the operator module ``name``:
@@ -91,14 +95,16 @@ def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def _return_free_memory() -> None:
-    """Give back what the allocator keeps for later, where it can do so."""
+    """Give back what the allocators keep for later, where they can do so: Arrow
+    has one of its own."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str,
-           most: int = 3 << 20) -> Iterator[pa.RecordBatch]:
+           most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of a slice hold about ``most``
     bytes; a longer single text gets a slice of its own.
 
