@@ -109,7 +109,8 @@ def strategy_backtest(predictions: DataFrame, prices: DataFrame, bias_signs: tup
     A forecast is compared with, and traded at, the newest price of an earlier
     day.  ``bias_signs``: -1 takes the mean past residual off the forecast, as the
     daily run does; 1 adds it, which corrects a steady lean.  Prices, biases and
-    both accounts come from one pass over a company's series.
+    the accounts of all rules come from one sort of a company's series, by which a
+    task's memory is that of the rows as they were read.
     """
     stacked = predictions.select("date", "company", "model_predicted", "residual", F.lit(None).cast("decimal(15,2)").alias("open")
                                  ).unionByName(prices.select("date", "company", "open"), allowMissingColumns=True)
@@ -124,11 +125,14 @@ def strategy_backtest(predictions: DataFrame, prices: DataFrame, bias_signs: tup
         F.coalesce(cents_of(F.sum("residual").over(earlier)), F.lit(0).cast(WIDE)).alias("_sum"),
         F.greatest(F.count("residual").over(earlier), F.lit(1)).alias("_count")
     ).where("model_predicted is not null and last_open is not null")
-    signals = signals.withColumn("bias_sign", F.explode(F.array(*map(F.lit, bias_signs))))
-    above = (cents_of(F.col("model_predicted") - F.col("last_open")) * F.col("_count")
-             + F.col("bias_sign") * F.col("_sum")) > 0
-    orders = size_orders(signals.withColumn("action", F.when(above, "buy").otherwise("sell")), lot,
-                         by=("company", "bias_sign"))
+    columns, accounts = signals.columns, []
+    for k, sign in enumerate(bias_signs):
+        above = (cents_of(F.col("model_predicted") - F.col("last_open")) * F.col("_count") + sign * F.col("_sum")) > 0
+        sized = size_orders(signals.withColumn("action", F.when(above, "buy").otherwise("sell")), lot)
+        order = F.struct(F.lit(sign).alias("bias_sign"), "action", "quantity").alias(f"_order{k}")
+        signals = sized.select(*columns, *accounts, order)
+        accounts.append(f"_order{k}")
+    orders = signals.select(*columns, F.explode(F.array(*accounts)).alias("_order")).select(*columns, "_order.*")
     buy, sell = F.col("action") == "buy", (F.col("action") == "sell") & (F.col("quantity") > 0)
     value = (F.col("quantity").cast("decimal(20,0)") * F.col("last_open")).cast(CASH)
     bias = F.col("_sum").cast("double") / F.col("_count") / 100

@@ -29,9 +29,8 @@ ORDER_DEFAULTS = {
 
 
 def size_orders(signals: DataFrame, lot: int = LOT, opening: DataFrame | None = None,
-                order_col: str = "date", by: tuple[str, ...] = ("company",)) -> DataFrame:
-    """Sized orders from the signals of a company, or of each account in ``by``,
-    in ``order_col`` order.
+                order_col: str = "date") -> DataFrame:
+    """Sized orders from the signals of a company in ``order_col`` order.
 
     ``opening`` optionally holds ``company, num_shares`` opening holdings
     (0 when absent).  Returns the signal columns plus ``quantity``,
@@ -43,7 +42,7 @@ def size_orders(signals: DataFrame, lot: int = LOT, opening: DataFrame | None =
                          "company", "left")
     else:
         rows = rows.withColumn("_open0", F.lit(0).cast("bigint"))
-    w = Window.partitionBy(*by).orderBy(order_col)
+    w = Window.partitionBy("company").orderBy(order_col)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_buy = F.col("action") == "buy"
     bought_before = F.coalesce(F.sum(F.when(is_buy, lot).otherwise(0)).over(before), F.lit(0))

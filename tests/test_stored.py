@@ -177,6 +177,11 @@ def test_realized_profits(spark, base):
     assert sorted(map(tuple, trading.realized_profits(spark, base).collect()), key=str) == sorted(want, key=str)
 
 
+def test_strategy_backtest_sorts_once(spark, base):
+    plan = trading.strategy_backtest(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_strategy_backtest(spark, base):
     opens = plain.series({(row["date"], row["company"]): row["open"] for row in plain.rows(base, "stored_prices")})
     forecasts = defaultdict(list)
