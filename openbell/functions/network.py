@@ -43,32 +43,38 @@ def forward(x: np.ndarray, w: dict, dtype=np.float32) -> np.ndarray:
 
     The recurrent pass runs in single precision, as the network was built
     (float32 weights and inputs); it stays within about 1e-6 relative of a
-    double-precision pass and is nearly three times faster.  The gate blocks are reordered to input, forget, output, cell so the
-    three sigmoids are one contiguous in-place call per step.
+    double-precision pass.  Each column of the arrays is a window, so every
+    gate is one contiguous block, and one product per step adds up the state,
+    the input and the bias.  The halves of ``sigmoid(v) = (tanh(v / 2) + 1) / 2``
+    are put into the weights: the state and the cell are kept doubled.
     """
     x = np.asarray(x, dtype=dtype)
     batch, steps = x.shape
     u = UNITS
-    order = np.r_[0:2 * u, 3 * u:4 * u, 2 * u:3 * u]
-    kernel = w["lstm_kernel"][0][order].astype(dtype)
-    recurrent = np.ascontiguousarray(w["lstm_recurrent_kernel"][:, order], dtype=dtype)
-    bias = w["lstm_bias"][order].astype(dtype)
-    h = np.zeros((batch, u), dtype=dtype)
-    c = np.zeros((batch, u), dtype=dtype)
+    order = np.r_[0:2 * u, 3 * u:4 * u, 2 * u:3 * u]      # input, forget, output, cell
+    halved = np.where(np.arange(4 * u) < 3 * u, 0.5, 1.0)
+    rows = np.vstack([w["lstm_recurrent_kernel"] / 2, w["lstm_kernel"], w["lstm_bias"][None]])
+    weights = np.ascontiguousarray((rows[:, order] * halved).T, dtype=dtype)
+    inputs = np.zeros((u + 2, batch), dtype=dtype)        # doubled state, input, one
+    inputs[u + 1] = 1
+    state = inputs[:u]
+    c = np.zeros((u, batch), dtype=dtype)
+    z = np.empty((4 * u, batch), dtype=dtype)
+    take, keep, give, cell = z[:u], z[u:2 * u], z[2 * u:3 * u], z[3 * u:]
     for t in range(steps):
-        z = h @ recurrent
-        z += x[:, t:t + 1] * kernel
-        z += bias
-        gates = z[:, :3 * u]
-        gates *= 0.5                      # sigmoid(v) = (tanh(v / 2) + 1) / 2
-        np.tanh(gates, out=gates)
-        gates += 1.0
-        gates *= 0.5
-        cell = np.tanh(z[:, 3 * u:])
-        c *= gates[:, u:2 * u]
-        cell *= gates[:, :u]
-        c += cell
-        h = np.tanh(c)
-        h *= gates[:, 2 * u:3 * u]
-    hidden = _sigmoid(h.astype(np.float64) @ w["dense1_kernel"] + w["dense1_bias"])
+        inputs[u] = x[:, t]
+        np.matmul(weights, inputs, out=z)
+        np.tanh(z, out=z)
+        take += 1
+        take *= cell
+        keep += 1
+        keep *= 0.5
+        c *= keep
+        c += take
+        np.multiply(c, 0.5, out=cell)
+        np.tanh(cell, out=cell)
+        give += 1
+        np.multiply(give, cell, out=state)
+    h = state.T.astype(np.float64) / 2
+    hidden = _sigmoid(h @ w["dense1_kernel"] + w["dense1_bias"])
     return (hidden @ w["dense2_kernel"] + w["dense2_bias"])[:, 0]
