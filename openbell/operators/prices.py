@@ -10,11 +10,16 @@ exchange and one sort.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from openbell.functions.money import MONEY
+from openbell.functions.money import MONEY, from_cents
 from openbell.operators.calendar import mark_trading
+from openbell.session import ship_by_value
 
 WINDOW = 40
 
@@ -103,27 +108,20 @@ def python_partitions(df: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def series_frame(prices: DataFrame, n: int = WINDOW, with_lags: bool = False,
-                 partitions: int | None = None) -> DataFrame:
+def series_frame(prices: DataFrame, n: int = WINDOW) -> DataFrame:
     """One pass over each company's series giving, for every price row:
     ``as_of`` (its date), ``company``, ``last_open`` (its open), ``_rows``
-    and ``_sum`` over the trailing ``n``-row window, the next stored row's
+    and ``_sum`` over the trailing ``n``-row window, and the next stored row's
     ``next_date`` and ``next_open`` (which settle a forecast made on this
-    row without another join), and optionally the window's opens newest
-    first (``lags``).  All columns share one exchange and one sort."""
+    row without another join).  All columns share one exchange and one sort."""
     w = by_company()
     frame = w.rowsBetween(-(n - 1), 0)
-    cols = [F.col("date").alias("as_of"), "company", F.col("open").alias("last_open"),
-            F.count("*").over(frame).alias("_rows"),
-            F.sum("open").over(frame).alias("_sum"),
-            F.lead("date").over(w).alias("next_date"),
-            F.lead("open").over(w).alias("next_open")]
-    if with_lags:
-        cols.append(F.reverse(F.collect_list("open").over(frame)).alias("lags"))
-    if partitions:
-        # Satisfies the window's clustering by company, so no extra exchange.
-        prices = prices.repartition(partitions, "company")
-    return prices.select(*cols)
+    return prices.select(
+        F.col("date").alias("as_of"), "company", F.col("open").alias("last_open"),
+        F.count("*").over(frame).alias("_rows"),
+        F.sum("open").over(frame).alias("_sum"),
+        F.lead("date").over(w).alias("next_date"),
+        F.lead("open").over(w).alias("next_open"))
 
 
 def scale_lags(frame: DataFrame, keep=()) -> DataFrame:
@@ -141,13 +139,39 @@ def scale_lags(frame: DataFrame, keep=()) -> DataFrame:
                          F.col("_hi").cast("double").alias("hi"))
 
 
+def _scaled_series(series: pa.Table, n: int) -> pa.Table:
+    """The scaled windows of one company, whose series has a row per trading day.
+    Differences of cents are exact, so each value is the same as from decimals."""
+    series = series.sort_by("date")
+    day, cents = series["date"].combine_chunks(), series["cents"].to_numpy()
+    count = max(len(cents) - n + 1, 0)
+    lags = (np.lib.stride_tricks.sliding_window_view(cents, n)[:, ::-1] if count
+            else np.empty((0, n), dtype=np.int64))
+    lo, hi = lags.min(axis=1), lags.max(axis=1)
+    span = np.where(hi == lo, 100, hi - lo) / 100
+    x = ((lags - lo[:, None]) / 100 / span[:, None]).astype(np.float32)
+    following = pa.array(np.arange(n, n + count), mask=np.arange(n, n + count) >= len(cents))
+    return pa.table({
+        "as_of": day[n - 1:], "company": series["company"][n - 1:], "last_cents": cents[n - 1:],
+        "next_date": day.take(following), "next_cents": pa.array(cents).take(following),
+        "x": pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * n, type=pa.int32()), x.ravel()),
+        "lo": lo / 100, "hi": hi / 100})
+
+
 def scaled_frame(prices: DataFrame, n: int = WINDOW) -> DataFrame:
     """Feature rows for every full window, carrying the run-day open and the
     next stored price (``as_of, company, last_open, next_date, next_open,
-    x, lo, hi``).  Partitioned for the Python scoring that follows."""
-    frame = series_frame(prices, n, with_lags=True,
-                         partitions=python_partitions(prices)).where(F.col("_rows") == n)
-    return scale_lags(frame, keep=("last_open", "next_date", "next_open"))
+    x, lo, hi``), scaled as by ``scale_lags``.  Partitioned for the Python
+    scoring that follows."""
+    ship_by_value(sys.modules[__name__])
+    cents = (F.col("open") * 100).cast("bigint").alias("cents")
+    series = prices.select("date", "company", cents).repartition(python_partitions(prices), "company")
+    windows = series.groupBy("company").applyInArrow(
+        lambda rows: _scaled_series(rows, n),
+        "as_of date, company string, last_cents bigint, next_date date, next_cents bigint, "
+        "x array<float>, lo double, hi double")
+    return windows.select("as_of", "company", from_cents(F.col("last_cents")).alias("last_open"), "next_date",
+                          from_cents(F.col("next_cents")).alias("next_open"), "x", "lo", "hi")
 
 
 def scaled_windows(prices: DataFrame, n: int = WINDOW) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from openbell.functions.network import TENSOR_SHAPES, forward
 from openbell.operators import forecast as fc
+from openbell.operators import prices as px
 from openbell.plans import forecasting, prices
 from openbell.sources.tables import Tables
 
@@ -151,3 +152,50 @@ def test_any_number_of_models(spark, data_root):
         lo, span = min(window), (max(window) - min(window)) or 1
         assert r.model_name == (f"m{k}" if k else fc.DEFAULT_MODEL)
         assert abs(r.raw_forecast - ((one[r.company, r.as_of] - lo) / span * max(k, 1) * span + lo)) < 1e-2
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def made_up_prices(spark):
+    """Series of 39, 40 and 42 prices and one that never changes."""
+    first = dt.date(2021, 1, 1)
+    rows = [(first + dt.timedelta(days=k), company, Decimal(1000 + step * (k * 37 % 101)).scaleb(-2))
+            for company, count, step in (("A", 39, 1), ("B", 40, 7), ("C", 42, 13), ("D", 41, 0)) for k in range(count)]
+    return spark.createDataFrame(rows, "date date, company string, open decimal(15,2)")
+
+
+def test_every_model_scores_the_windows_in_place(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    stored = made_up_prices(spark)
+    names = [r.model_name for r in fc.model_catalog(t.model_weights()).where("complete").collect()]
+    expected = {(name, r.company, r.as_of): r.model_predicted for name in names
+                for r in fc.lstm_forecast(stored, t.holidays(), t.model_weights(), name).collect()}
+    for at_once in (1, 64):
+        scored = fc.scored_by_every_model(stored, t.holidays(), t.model_weights(), at_once=at_once)
+        assert "CoGroup" not in plan_of(scored)
+        assert {(r.model_name, r.company, r.as_of): r.model_predicted for r in scored.collect()} == expected
+    assert len(expected) == 6 * len(names)
+
+
+def test_no_complete_model_scores_nothing(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    assert fc.scored_by_every_model(made_up_prices(spark), t.holidays(), t.model_weights().limit(0)).collect() == []
+
+
+def test_windows_are_those_of_the_lags(spark):
+    stored = made_up_prices(spark)
+    frame = px.scaled_frame(stored)
+    # No list is gathered anew for every row.
+    assert "collect_list" not in plan_of(frame)
+    following = {(r.company, r.date): r for r in stored.collect()}
+    lags = px.scale_lags(px.lag_features(stored)).collect()
+    got = {(r.company, r.as_of): r for r in frame.collect()}
+    assert len(lags) == len(got) == 6
+    for want in lags:
+        row = got[want.company, want.as_of]
+        after = following.get((want.company, want.as_of + dt.timedelta(days=1)))
+        assert (row.x, row.lo, row.hi) == (want.x, want.lo, want.hi)
+        assert row.last_open == following[want.company, want.as_of].open
+        assert (row.next_date, row.next_open) == ((after.date, after.open) if after else (None, None))
