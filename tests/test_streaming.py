@@ -8,13 +8,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from decimal import Decimal
+from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from openbell.sources.tables import BARS
 from openbell.streaming.price_ingest import PRICE_TABLE, QUARANTINE_TABLE, start_price_ingest
-from openbell.streaming.signals import (ACTION_EVENTS, ORDER_EVENTS, half_up, start_action_stream,
-                                        start_order_stream)
+from openbell.streaming.signals import (ACTION_EVENTS, ORDER_EVENTS, _action_updater, _order_updater, half_up,
+                                        start_action_stream, start_order_stream)
 
 UTC = dt.timezone.utc
 
@@ -129,3 +132,54 @@ def test_order_stream_carries_holdings_and_reports_stale_actions(spark):
 
 def test_state_helpers():
     assert half_up(1005, 10) == 101 and half_up(-1005, 10) == -101 and half_up(4, 8) == 1
+
+
+class KeptState:
+    """What the state store does for one company."""
+
+    exists = False
+
+    def update(self, values):
+        self.exists, self.get = True, values
+
+
+def test_steps_on_whole_batches_match_single_rows():
+    """Made-up series, cut into batches of any size, against a loop over their rows."""
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 200):
+        days = np.cumsum(rng.integers(1, 3, 200)) - 3 * (rng.random(200) < 0.1)
+        rows = pd.DataFrame({"day": days, "next_day": days + 1, "cents": rng.integers(-300, 900, 200),
+                             "landed_at": np.arange(200), "bar_id": 0})
+        last, opens, due, residuals, want = None, [], None, [], []
+        for day, cents in zip(days.tolist(), rows["cents"].tolist()):
+            if last is not None and day <= last:
+                want.append((day, True, 0, 0, False))
+                continue
+            if due and due[0] == day:
+                residuals.append(cents - due[1])
+            last, opens = day, [*opens, cents][-5:]
+            if len(opens) == 5:
+                forecast = int(half_up(sum(opens), 5))
+                exact = forecast - Fraction(sum(residuals), max(len(residuals), 1))
+                rounded = int(abs(exact) + Fraction(1, 2)) * (-1 if exact < 0 else 1)
+                want.append((day, False, forecast, rounded, exact > cents))
+                due = day + 1, forecast
+        batches, state, step = [rows[k:k + size] for k in range(0, 200, size)], KeptState(), _action_updater(5)
+        got = pd.concat([out for batch in batches for out in step(("AAA",), [batch], state)])
+        columns = ["as_of", "late", "forecast", "boosted", "buy"]
+        assert sorted(got[columns].itertuples(index=False, name=None)) == sorted(want)
+
+        holding, last, want = 0, None, []
+        actions = pd.DataFrame({"as_of": days - 1, "day": np.sort(days), "buy": rng.random(200) < 0.5})
+        for day, buy in zip(actions["day"].tolist(), actions["buy"].tolist()):
+            if last is not None and day <= last:
+                want.append((day, True))
+                continue
+            last = day
+            if buy or holding:
+                want.append((day, False, buy, 100 if buy else holding, holding + 100 if buy else 0))
+                holding = want[-1][-1]
+        batches, state, step = [actions[k:k + size] for k in range(0, 200, size)], KeptState(), _order_updater(100)
+        got = pd.concat([out for batch in batches for out in step(("AAA",), [batch], state)])
+        columns = ["date", "stale", "buy", "quantity", "holding_after"]
+        assert [row[:2] if row[1] else row for row in got[columns].itertuples(index=False, name=None)] == want
